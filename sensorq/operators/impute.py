@@ -79,20 +79,23 @@ def hour_end_times(staged: DataFrame, keys=("station_id",)) -> DataFrame:
 
 
 def hour_end_rows(
-    first_tier: DataFrame, measures=MEASURES, keys=("station_id",), order=SERIES_ORDER
+    staged: DataFrame, measures=MEASURES, keys=("station_id",), order=SERIES_ORDER
 ) -> DataFrame:
-    """The last row of each station hour after the first tier, nulls kept.
+    """The last row of each station hour, with its measures after the first tier.
 
-    One aggregate with max_by on the series order: a top-1 per group that
-    combines map-side, so a busy hour or station needs no single-task sort.
+    The first tier (previous row's original value) is applied to staged rows,
+    then one aggregate with max_by on the original series order picks each
+    hour's last row: a top-1 per group that combines map-side, so a busy hour
+    or station needs no single-task sort. Nulls are kept.
     """
-    last = F.max_by(
-        F.struct(*[F.col(c) for c in ["date_time", *measures]]),
-        F.struct(*[F.col(c) for c in order]),
-    ).alias("_last")
+    lagged = with_previous_rows(with_day(_placed(staged)), measures, keys, order, depth=1)
+    row = F.struct(
+        F.col("date_time"),
+        *[F.coalesce(F.col(m), F.col(f"{m}__lag1")).alias(m) for m in measures],
+    )
+    last = F.max_by(row, F.struct(*[F.col(c) for c in order])).alias("_last")
     return (
-        _placed(first_tier)
-        .groupBy(*keys, "date", F.hour("date_time").alias("hour"))
+        lagged.groupBy(*keys, "date", F.hour("date_time").alias("hour"))
         .agg(last)
         .select(*keys, "date", "hour", "_last.*")
     )

@@ -29,8 +29,6 @@ TEXT_MEASURES = [
 DOUBLE_MEASURES = [m for m in MEASURES if m not in TEXT_MEASURES]
 
 SERIES_KEY = "station_id"
-# Order of rows inside one station's series; rows equal in all three are copies.
-SERIES_ORDER = ["date_time", "landed_at", "file_name"]
 
 # The container band that the extreme route checks by default.
 EXTREME_COLUMN = "Tcontainer_2"
@@ -38,6 +36,12 @@ EXTREME_LOW = 10.0
 EXTREME_HIGH = 35.0
 
 
+# Order of rows inside one station's series: event time, landing time, file.
+# Rows equal in these three should be copies; should they differ anyway, the
+# labels and measures break the tie so that every run gives the same answer.
+SERIES_ORDER = ["date_time", "landed_at", "file_name", "date", "time", *MEASURES]
+
+
 def measure_type(name: str) -> T.DataType:
     return T.StringType() if name in TEXT_MEASURES else T.DoubleType()
 
