@@ -78,6 +78,10 @@ READINGS = T.StructType(
     + MEASURE_FIELDS
 )
 
+# A landed file's row when the sender also stamps site and batch number; the
+# file name and landing time come from the file itself.
+DELIVERED = T.StructType([f for f in READINGS.fields if f.name not in ("file_name", "landed_at")])
+
 # Staged (normalized) row.
 STAGED_COLUMNS = [
     "station_id", "file_name", "landed_at", "date_time", "date", "time", "hhmm", "am_flag",
