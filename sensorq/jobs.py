@@ -15,13 +15,13 @@ from sensorq.operators import normalize as norm
 from sensorq.operators import quality as qa
 from sensorq.operators import rules as ru
 from sensorq.operators import summaries as su
-from sensorq.sources.tables import read_table
+from sensorq.sources.tables import read_readings, read_table
 
 WITH_SITE = ("station_id", "site_id", "file_name", "landed_at")
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "readings")
+    return read_readings(spark, root)
 
 
 def staged(spark: SparkSession, root: str, carry=norm.CARRY) -> DataFrame:

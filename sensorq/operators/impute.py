@@ -40,10 +40,12 @@ def _unplaced(df: DataFrame) -> DataFrame:
     return df.filter(F.col("date_time").isNull())
 
 
-def _hour_window(keys, order):
+def _hour_window(keys):
+    # _rn is the row's position in its day in series order, so ordering the
+    # hour by it is the series order with a single integer sort key.
     return (
         Window.partitionBy(*keys, BUCKET, HOUR)
-        .orderBy(*[F.col(c).asc() for c in order])
+        .orderBy("_rn")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
 
@@ -56,14 +58,16 @@ def fill_previous_row(
     Only the first null of a run is filled. Rows without an event time are
     not part of any series and pass through. Columns are the input's.
     """
-    lagged = with_previous_rows(with_day(_placed(staged)), measures, keys, order, depth=1)
-    filled = lagged.select(
+    lagged = with_previous_rows(with_day(staged), measures, keys, order, depth=1)
+    unplaced = F.col("date_time").isNull()
+    return lagged.select(
         *[
-            F.coalesce(F.col(c), F.col(f"{c}__lag1")).alias(c) if c in measures else F.col(c)
+            F.when(unplaced, F.col(c)).otherwise(F.coalesce(F.col(c), F.col(f"{c}__lag1"))).alias(c)
+            if c in measures
+            else F.col(c)
             for c in staged.columns
         ]
     )
-    return filled.unionByName(_unplaced(staged))
 
 
 def hour_end_times(staged: DataFrame, keys=("station_id",)) -> DataFrame:
@@ -88,7 +92,8 @@ def hour_end_rows(
     hour's last row: a top-1 per group that combines map-side, so a busy hour
     or station needs no single-task sort. Nulls are kept.
     """
-    lagged = with_previous_rows(with_day(_placed(staged)), measures, keys, order, depth=1)
+    lagged = with_previous_rows(with_day(staged), measures, keys, order, depth=1)
+    lagged = _placed(lagged)
     row = F.struct(
         F.col("date_time"),
         *[F.coalesce(F.col(m), F.col(f"{m}__lag1")).alias(m) for m in measures],
@@ -150,16 +155,18 @@ def _tiered(
     """Placed rows with, per measure m, the filled value m and (optionally)
     _tier_m and _donor_m."""
     lag_cols = list(measures) + (["date_time"] if provenance else [])
-    placed = with_day(_placed(staged)).withColumn(HOUR, F.hour("date_time"))
-    lagged = with_previous_rows(placed, lag_cols, keys, order, depth=2)
-    wh = _hour_window(keys, order)
+    rows = with_day(staged).withColumn(HOUR, F.hour("date_time"))
+    lagged = with_previous_rows(rows, lag_cols, keys, order, depth=2)
+    wh = _hour_window(keys)
+    unplaced = F.col("date_time").isNull()
     cols = {}
     for m in measures:
         x, x1, x2 = F.col(m), F.col(f"{m}__lag1"), F.col(f"{m}__lag2")
         p = F.coalesce(x, x1)
         q = F.coalesce(x1, x2)
         if not provenance:
-            cols[m] = F.coalesce(p, F.last(p).over(wh), F.first(q).over(wh))
+            filled = F.coalesce(p, F.last(p).over(wh), F.first(q).over(wh))
+            cols[m] = F.when(unplaced, x).otherwise(filled)
             continue
         t, t1, t2 = F.col("date_time"), F.col("date_time__lag1"), F.col("date_time__lag2")
         p_src = F.when(x.isNotNull(), t).when(x1.isNotNull(), t1)
@@ -177,18 +184,19 @@ def _tiered(
         end, prev = F.col(f"_end_{m}"), F.col(f"_prev_{m}")
         tiers[f"_tier_{m}"] = (
             F.when(x.isNotNull(), F.lit("observed"))
+            .when(unplaced, F.lit("unfilled"))
             .when(x1.isNotNull(), F.lit("previous_row"))
             .when(end["v"].isNotNull(), F.lit("hour_end"))
             .when(prev["v"].isNotNull(), F.lit("previous_hour_end"))
             .otherwise(F.lit("unfilled"))
         )
         tiers[f"_donor_{m}"] = (
-            F.when(x.isNotNull(), F.lit(None).cast("timestamp"))
+            F.when(x.isNotNull() | unplaced, F.lit(None).cast("timestamp"))
             .when(x1.isNotNull(), F.col("date_time__lag1"))
             .when(end["v"].isNotNull(), end["d"])
             .when(prev["v"].isNotNull(), prev["d"])
         )
-        tiers[m] = F.coalesce(x, x1, end["v"], prev["v"])
+        tiers[m] = F.when(unplaced, x).otherwise(F.coalesce(x, x1, end["v"], prev["v"]))
     return out.withColumns(tiers)
 
 
@@ -198,8 +206,7 @@ def impute(
     """The whole three-tier fill. One output row per input row, repeats kept,
     with the staged columns minus am_flag."""
     filled = _tiered(staged, measures, keys, order, provenance=False)
-    placed = filled.select(*staged.columns)
-    return project_target(placed.unionByName(_unplaced(staged)))
+    return project_target(filled.select(*staged.columns))
 
 
 def impute_cells(
@@ -231,23 +238,14 @@ def impute_cells(
             )
         ).alias("_cell")
 
-    placed = tiered.select(
+    return tiered.select(
         *base,
         cells(
             lambda m: F.col(f"_tier_{m}") != F.lit("observed"),
             lambda m: F.col(f"_tier_{m}"),
             lambda m: F.col(f"_donor_{m}"),
         ),
-    )
-    unplaced = _unplaced(staged).select(
-        *base,
-        cells(
-            lambda m: F.col(m).isNull(),
-            lambda m: F.when(F.col(m).isNull(), F.lit("unfilled")).otherwise(F.lit("observed")),
-            lambda m: F.lit(None).cast("timestamp"),
-        ),
-    )
-    return placed.unionByName(unplaced).select(*base, "_cell.*")
+    ).select(*base, "_cell.*")
 
 
 def impute_cell_sources(staged: DataFrame, **kw) -> DataFrame:
@@ -297,7 +295,7 @@ def impute_until_stable(
     before = cur.filter(F.col("date_time").isNotNull()).agg(placed_nulls).first()[0] or 0
     for _ in range(max_passes):
         nxt = _tiered(cur, measures, keys, order, provenance=False).select(*cur.columns)
-        nxt = nxt.unionByName(_unplaced(cur)).checkpoint(eager=True)
+        nxt = nxt.checkpoint(eager=True)
         after = nxt.filter(F.col("date_time").isNotNull()).agg(placed_nulls).first()[0] or 0
         cur = nxt
         if after == before:

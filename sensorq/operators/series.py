@@ -44,7 +44,8 @@ def with_previous_rows(
 
     Adds c__lag1 (and c__lag2 when depth is 2), null for the series' first
     rows, plus _rn, the row's position inside its day. df must carry the day
-    bucket and have no null event times. Work is partitioned by (keys, day);
+    bucket; rows with a null bucket form their own group, which gets no
+    context and gives none. Work is partitioned by (keys, day);
     the last `depth` rows of each day reach the next day through a small
     per-day table joined back on (keys, day).
     """
@@ -65,13 +66,13 @@ def with_previous_rows(
             ]
         )
     )
-    w_days = Window.partitionBy(*keys).orderBy(bucket)
+    w_days = Window.partitionBy(*keys).orderBy(F.col(bucket).asc_nulls_last())
     ctx_cols = [F.lag("_t1", 1).over(w_days).alias("_c1")]
     if depth == 2:
         ctx_cols.append(
             F.coalesce(F.lag("_t2", 1).over(w_days), F.lag("_t1", 2).over(w_days)).alias("_c2")
         )
-    context = tails.select(*keys, bucket, *ctx_cols)
+    context = tails.select(*keys, bucket, *ctx_cols).filter(F.col(bucket).isNotNull())
     joined = df.join(context, [*keys, bucket], "left")
     w = day_window(keys, order, bucket)
     rn = F.row_number().over(w)
