@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorq.schema import RAW, RAW_COLUMNS, READINGS, STAGED, STAGED_COLUMNS, TARGET, TARGET_COLUMNS
+from sensorq.schema import RAW, RAW_COLUMNS, STAGED, STAGED_COLUMNS, TARGET, TARGET_COLUMNS, TEXT_MEASURES
 
 STAGE_PARTITION = "day"
 
@@ -41,15 +41,29 @@ def write_archive(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     _writer(df, True).mode(mode).csv(path)
 
 
+# Columns whose type is known whatever inference finds: the label and
+# irradiance columns are text even when a sample holds only plain numbers,
+# and identifiers are longs.
+ARCHIVE_TEXT = ("file_name", "Date", "Time", *TEXT_MEASURES)
+ARCHIVE_LONG = ("station_id", "site_id")
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV archive with its header and inferred column types.
 
-    Identifier columns inferred narrower than long are widened to long so
-    that joins with the other tables keep their key types.
+    Inference decides the other columns; label and irradiance columns are
+    always read as text (so "713.480" keeps its form) and identifiers as
+    longs, so that joins with the other tables keep their key types.
     """
-    df = _reader(spark, True).option("inferSchema", "true").csv(path)
-    widen = {c: F.col(c).cast("long") for c in ("station_id", "site_id") if c in df.columns}
-    return df.withColumns(widen) if widen else df
+    inferred = _reader(spark, True).option("inferSchema", "true").csv(path).schema
+    fields = []
+    for f in inferred.fields:
+        if f.name in ARCHIVE_TEXT:
+            f = T.StructField(f.name, T.StringType(), True)
+        elif f.name in ARCHIVE_LONG:
+            f = T.StructField(f.name, T.LongType(), True)
+        fields.append(f)
+    return _reader(spark, True).schema(T.StructType(fields)).csv(path)
 
 
 def append_landing(df: DataFrame, path: str, header: bool = False, keys=("station_id",)) -> None:

@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 BATCH_COL = "batch_id"
 
 
+def write_updates(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Record one micro-batch's updated rows; a rerun of the batch replaces them."""
+    batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COL}={batch_id}")
+
+
 def upsert_sink(updates: DataFrame, path: str, checkpoint: str, trigger=None, name=None):
     """Start a query that records each micro-batch's updated keys under path."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COL}={batch_id}")
+        write_updates(batch, batch_id, path)
 
     writer = (
         updates.writeStream.outputMode("update")
