@@ -270,6 +270,10 @@ def impute_fill_counts(staged: DataFrame, measures=MEASURES, keys=("station_id",
     )
 
 
+def _null_cells(measures):
+    return sum((F.col(m).isNull().cast("long") for m in measures), F.lit(0))
+
+
 def impute_until_stable(
     staged: DataFrame,
     measures=MEASURES,
@@ -279,26 +283,50 @@ def impute_until_stable(
 ) -> DataFrame:
     """Apply the rule to its own output until a pass fills no more cells.
 
-    A pass only fills nulls, so the result is stable exactly when the count
-    of null cells stops falling. Each pass is materialized with a reliable
-    checkpoint (spark.checkpoint.dir) so that lineage stays short and a lost
-    executor recomputes one pass, not the whole chain.
+    A pass only fills nulls and a filled cell never changes again, so after
+    the first pass only station-days that still hold a null cell can change.
+    Later passes therefore run on those days plus the two earlier days
+    holding rows of each (the context a day's first rows look back to);
+    days without nulls come through a pass unchanged even without their own
+    context. The result is stable exactly when a pass fills no cell. Each
+    pass is materialized with a reliable checkpoint under spark.checkpoint.dir,
+    so lineage stays short and a lost executor costs one pass.
     """
-    spark = staged.sparkSession
     from sensorq.sources.workspace import ensure_checkpoint_dir
 
-    ensure_checkpoint_dir(spark)
-    cur = staged
-    placed_nulls = F.sum(
-        sum((F.col(m).isNull().cast("long") for m in measures), F.lit(0))
+    ensure_checkpoint_dir(staged.sparkSession)
+    columns = staged.columns
+
+    def one_pass(df):
+        return _tiered(df, measures, keys, order, provenance=False).select(*columns)
+
+    day = F.to_date("date_time").alias(BUCKET)
+    full = one_pass(staged).checkpoint(eager=True)
+    placed = full.filter(F.col("date_time").isNotNull()).withColumn(BUCKET, day)
+    open_days = placed.filter(_null_cells(measures) > 0).select(*keys, BUCKET).distinct()
+    days = placed.select(*keys, BUCKET).distinct()
+    w = Window.partitionBy(*keys).orderBy(BUCKET)
+    back = days.select(*keys, BUCKET, F.lag(BUCKET, 1).over(w).alias("_p1"), F.lag(BUCKET, 2).over(w).alias("_p2"))
+    work_days = (
+        back.join(open_days, [*keys, BUCKET], "left_semi")
+        .select(*keys, F.explode(F.array(BUCKET, "_p1", "_p2")).alias(BUCKET))
+        .filter(F.col(BUCKET).isNotNull())
+        .distinct()
+        .checkpoint(eager=True)
     )
-    before = cur.filter(F.col("date_time").isNotNull()).agg(placed_nulls).first()[0] or 0
-    for _ in range(max_passes):
-        nxt = _tiered(cur, measures, keys, order, provenance=False).select(*cur.columns)
-        nxt = nxt.checkpoint(eager=True)
-        after = nxt.filter(F.col("date_time").isNotNull()).agg(placed_nulls).first()[0] or 0
-        cur = nxt
+    work = placed.join(work_days, [*keys, BUCKET], "left_semi").drop(BUCKET).checkpoint(eager=True)
+    nulls = lambda df: df.agg(F.sum(_null_cells(measures))).first()[0] or 0
+    before = nulls(work)
+    passes = 1
+    while before > 0:
+        if passes >= max_passes:
+            raise RuntimeError("imputation did not become stable")
+        nxt = one_pass(work).checkpoint(eager=True)
+        passes += 1
+        after = nulls(nxt)
+        work = nxt
         if after == before:
-            return project_target(cur)
+            break
         before = after
-    raise RuntimeError("imputation did not become stable")
+    rest = full.withColumn(BUCKET, day).join(work_days, [*keys, BUCKET], "left_anti").drop(BUCKET)
+    return project_target(rest.unionByName(work))
