@@ -7,7 +7,6 @@ shows it. Column selections and filters reach the Parquet scans.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorq.operators import alerts as al
 from sensorq.operators import impute as imp

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from sensorq.schema import MEASURES, STAGED, TEXT_MEASURES
 

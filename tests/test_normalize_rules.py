@@ -1,10 +1,8 @@
 """Label parsing, routing predicates and configured bands on hand-made rows."""
 
 import datetime as dt
-import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from rows import staged_frame
 from sensorq.functions import irradiance_value
