@@ -147,3 +147,13 @@ def consolidate(spark: SparkSession, stage: str, target: str, files: int = 1) ->
 def read_staged_target(spark: SparkSession, path: str) -> DataFrame:
     """Read a consolidated missing or extreme target (staged layout, header)."""
     return read_target(spark, path, STAGED)
+
+
+def consolidate_missing(spark: SparkSession, stage: str, target: str, files: int = 1) -> None:
+    """Compact the missing stage into its target folder."""
+    consolidate(spark, stage, target, files)
+
+
+def consolidate_extremes(spark: SparkSession, stage: str, target: str, files: int = 1) -> None:
+    """Compact the extreme stage into its target folder."""
+    consolidate(spark, stage, target, files)
