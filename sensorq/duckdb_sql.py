@@ -453,6 +453,48 @@ SELECT station_id, date_trunc('hour', date_time) AS hour_start,
 FROM imputed WHERE date_time IS NOT NULL GROUP BY 1, 2
 """
 
+
+IMPUTED_SHARE_DAILY_SQL = f"""
+WITH {STAGED_CTE}, {SERIES_CTE}, {_CELLS}
+SELECT station_id, CAST(date_time AS DATE) AS day, count(*) AS n_cells,
+  count(*) FILTER (WHERE tier <> 'observed') AS missing_cells,
+  count(*) FILTER (WHERE tier = 'previous_row') AS previous_row,
+  count(*) FILTER (WHERE tier = 'hour_end') AS hour_end,
+  count(*) FILTER (WHERE tier = 'previous_hour_end') AS previous_hour_end,
+  count(*) FILTER (WHERE tier = 'unfilled') AS unfilled,
+  CASE WHEN count(*) FILTER (WHERE tier <> 'observed') > 0 THEN
+    count(*) FILTER (WHERE tier IN ('previous_row', 'hour_end', 'previous_hour_end'))::DOUBLE
+    / count(*) FILTER (WHERE tier <> 'observed') END AS filled_share
+FROM cells WHERE date_time IS NOT NULL GROUP BY 1, 2
+"""
+
+_STUCK = [m for m in MEASURES if m != "APE"]
+
+
+def _same(m):
+    cond = f"{m} IS NOT NULL AND prev_{m} IS NOT NULL AND {m} = prev_{m}"
+    if m not in TEXT_MEASURES:
+        cond += f" AND NOT isnan({m}) AND NOT isnan(prev_{m})"
+    return f"coalesce({cond}, false)"
+
+
+STUCK_SENSOR_RUNS_SQL = f"""
+WITH {STAGED_CTE}, {_RUN_BASE},
+lagged AS (
+  SELECT *, lag(date_time) OVER (PARTITION BY station_id ORDER BY rn) AS prev_time,
+    {", ".join(f"lag({m}) OVER (PARTITION BY station_id ORDER BY rn) AS prev_{m}" for m in _STUCK)}
+  FROM placed),
+cells AS (
+  {" UNION ALL ".join(f"SELECT station_id, rn, date_time, prev_time, '{m}' AS measure, CAST({m} AS VARCHAR) AS value FROM lagged WHERE {_same(m)}" for m in _STUCK)}),
+runs AS (
+  SELECT station_id, measure, any_value(value) AS value, arg_min(prev_time, rn) AS first_time,
+    max(date_time) AS last_time, count(*) + 1 AS n_rows,
+    count(DISTINCT date_time) + CASE WHEN arg_min(prev_time, rn) < min(date_time) THEN 1 ELSE 0 END AS n_slots
+  FROM (SELECT *, rn - row_number() OVER (PARTITION BY station_id, measure ORDER BY rn) AS grp FROM cells)
+  GROUP BY station_id, measure, grp)
+SELECT * FROM runs WHERE n_slots >= 4
+"""
+
 # Name of each job to the SQL stating its result.
 BY_JOB = {
     "project_raw": PROJECT_RAW_SQL,
@@ -495,4 +537,6 @@ BY_JOB = {
     "enrich_readings": ENRICH_READINGS_SQL,
     "station_daily_summary": STATION_DAILY_SUMMARY_SQL,
     "hourly_means": HOURLY_MEANS_SQL,
+    "imputed_share_daily": IMPUTED_SHARE_DAILY_SQL,
+    "stuck_sensor_runs": STUCK_SENSOR_RUNS_SQL,
 }

@@ -278,3 +278,13 @@ def measure_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 def active_stations_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct reporting stations per day."""
     return su.active_stations_approx(staged(spark, root))
+
+
+def imputed_share_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and day, missing cells and how imputation filled them."""
+    return imp.imputed_share_daily(staged(spark, root))
+
+
+def stuck_sensor_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of an unchanging measure value covering at least an hour of slots."""
+    return qa.stuck_sensor_runs(staged(spark, root))

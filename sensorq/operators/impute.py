@@ -330,3 +330,22 @@ def impute_until_stable(
         before = after
     rest = full.withColumn(BUCKET, day).join(work_days, [*keys, BUCKET], "left_anti").drop(BUCKET)
     return project_target(rest.unionByName(work))
+
+
+def imputed_share_daily(staged: DataFrame, measures=MEASURES, keys=("station_id",)) -> DataFrame:
+    """Per station and day, how the day's missing cells were filled.
+
+    Counts of measure cells, missing cells and cells set by each tier, and
+    filled_share, the filled part of the missing cells (null when none were
+    missing). Rows without an event time have no day and are left out.
+    """
+    cells = impute_cells(staged, measures=measures, keys=keys).filter(F.col("date_time").isNotNull())
+    counts = cells.groupBy(*keys, F.to_date("date_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_cells"),
+        F.count(F.when(F.col("missing"), 1)).alias("missing_cells"),
+        *[F.count(F.when(F.col("tier") == t, 1)).alias(t) for t in TIERS[1:]],
+    )
+    filled = F.col("previous_row") + F.col("hour_end") + F.col("previous_hour_end")
+    return counts.withColumn(
+        "filled_share", F.when(F.col("missing_cells") > 0, filled / F.col("missing_cells"))
+    )

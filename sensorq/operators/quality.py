@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorq import functions as SF
 from sensorq.operators.rules import is_out_of_range
-from sensorq.operators.series import BUCKET, with_day, with_positions
+from sensorq.operators.series import BUCKET, with_day, with_positions, with_previous_rows
 from sensorq.plans.joins import join_small
 from sensorq.schema import EXTREME_COLUMN, MEASURES, SERIES_ORDER, TEXT_MEASURES
 
@@ -348,3 +348,62 @@ def enrich_readings(staged_with_site: DataFrame, stations: DataFrame, sites: Dat
     return out.select(
         *base, "station_code", "model", "registry_site_id", "site_id", "site_code", "utc_offset"
     )
+
+
+# Measures checked for a frozen logger: APE is constant by design and left out.
+STUCK_MEASURES = [m for m in MEASURES if m != "APE"]
+
+
+def stuck_sensor_runs(
+    staged: DataFrame, measures=STUCK_MEASURES, min_slots: int = 4, keys=("station_id",)
+) -> DataFrame:
+    """Runs of consecutive readings whose measure repeats the same value.
+
+    A row is stuck for a measure when its value (non-null, not NaN; irradiance
+    compared as delivered text) equals the previous row's value in series
+    order; a run is a maximal stretch of stuck rows together with the row
+    that started it. Runs covering at least min_slots distinct slots are
+    returned (four slots: one hour of a frozen logger). Only stuck cells are
+    unpivoted, and runs are found with running counts per (station, day).
+    """
+    placed = with_day(_placed(staged))
+    lagged = with_previous_rows(placed, [*measures, "date_time"], keys, depth=1)
+
+    def same(m):
+        v, p = F.col(m), F.col(f"{m}__lag1")
+        ok = v.isNotNull() & p.isNotNull()
+        if m not in TEXT_MEASURES:
+            ok = ok & ~F.isnan(v) & ~F.isnan(p)
+        return F.coalesce(ok & (v == p), F.lit(False))
+
+    flags = {f"m{i}": same(m) for i, m in enumerate(measures)}
+    pos = with_positions(lagged.drop("_rn"), flags, keys)
+    cells = F.explode(
+        F.filter(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(m).alias("measure"),
+                        flags[f"m{i}"].alias("stuck"),
+                        F.col(m).cast("string").alias("value"),
+                        (F.col("_pos") - F.col(f"_cum_m{i}")).alias("run"),
+                    )
+                    for i, m in enumerate(measures)
+                ]
+            ),
+            lambda c: c["stuck"],
+        )
+    )
+    stuck = pos.select(*keys, "_pos", "date_time", F.col("date_time__lag1").alias("_start"), cells.alias("_c"))
+    runs = stuck.groupBy(*keys, "_c.measure", "_c.run").agg(
+        F.first("_c.value").alias("value"),
+        F.min_by("_start", "_pos").alias("first_time"),
+        F.max("date_time").alias("last_time"),
+        (F.count(F.lit(1)) + 1).alias("n_rows"),
+        F.count_distinct("date_time").alias("_stuck_slots"),
+        F.min("date_time").alias("_first_stuck"),
+    )
+    n_slots = F.col("_stuck_slots") + F.when(F.col("first_time") < F.col("_first_stuck"), 1).otherwise(0)
+    return runs.select(
+        *keys, "measure", "value", "first_time", "last_time", "n_rows", n_slots.cast("long").alias("n_slots")
+    ).filter(F.col("n_slots") >= min_slots)
