@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorq.operators.normalize import project_target
-from sensorq.operators.series import BUCKET, with_day, with_previous_rows
+from sensorq.operators.series import BUCKET, SEG, with_day, with_previous_rows, with_previous_rows_shared
 from sensorq.schema import MEASURES, SERIES_ORDER
 
 HOUR = "_hour"
@@ -40,11 +40,13 @@ def _unplaced(df: DataFrame) -> DataFrame:
     return df.filter(F.col("date_time").isNull())
 
 
-def _hour_window(keys):
+def _hour_window(keys, shared=False):
     # _rn is the row's position in its day in series order, so ordering the
-    # hour by it is the series order with a single integer sort key.
+    # hour by it is the series order with a single integer sort key. The
+    # hour window partitions inside the partitioning of the series windows.
+    parts = [SEG, HOUR] if shared else [*keys, BUCKET, HOUR]
     return (
-        Window.partitionBy(*keys, BUCKET, HOUR)
+        Window.partitionBy(*parts)
         .orderBy("_rn")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
@@ -150,14 +152,16 @@ def fill_from_hourly(
 
 
 def _tiered(
-    staged: DataFrame, measures, keys, order, provenance: bool
+    staged: DataFrame, measures, keys, order, provenance: bool, shared: bool = False
 ) -> DataFrame:
-    """Placed rows with, per measure m, the filled value m and (optionally)
-    _tier_m and _donor_m."""
+    """Rows with, per measure m, the filled value m and (optionally) _tier_m
+    and _donor_m. With shared=True the caller must keep exactly the columns
+    of staged plus the hour (see with_previous_rows_shared)."""
     lag_cols = list(measures) + (["date_time"] if provenance else [])
     rows = with_day(staged).withColumn(HOUR, F.hour("date_time"))
-    lagged = with_previous_rows(rows, lag_cols, keys, order, depth=2)
-    wh = _hour_window(keys)
+    helper = with_previous_rows_shared if shared else with_previous_rows
+    lagged = helper(rows, lag_cols, keys, order, depth=2)
+    wh = _hour_window(keys, shared)
     unplaced = F.col("date_time").isNull()
     cols = {}
     for m in measures:
@@ -205,8 +209,11 @@ def impute(
 ) -> DataFrame:
     """The whole three-tier fill. One output row per input row, repeats kept,
     with the staged columns minus am_flag."""
-    filled = _tiered(staged, measures, keys, order, provenance=False)
-    return project_target(filled.select(*staged.columns))
+    rows = project_target(staged)
+    filled = _tiered(rows, measures, keys, order, provenance=False, shared=True)
+    # Keeping every input column lets the series windows read the input
+    # through one shared exchange.
+    return filled.select(*rows.columns)
 
 
 def impute_cells(

@@ -91,6 +91,80 @@ def with_previous_rows(
     return out.withColumns(lagged).drop("_c1", "_c2")
 
 
+SEG = "_seg"
+
+
+def with_previous_rows_shared(
+    df: DataFrame,
+    cols,
+    keys=("station_id",),
+    order=SERIES_ORDER,
+    depth: int = 2,
+    bucket: str = BUCKET,
+) -> DataFrame:
+    """Add, for each column c, the values of the previous rows in series order.
+
+    Adds c__lag1 (and c__lag2 when depth is 2), null for the series' first
+    rows, plus _rn, the row's position inside its day, and _seg, the
+    (keys, day) struct the rows are partitioned by; later windows inside a
+    day should partition by _seg (and finer) to reuse that partitioning.
+    df must carry the day bucket; rows with a null bucket form their own
+    group, which gets no context and gives none.
+
+    Rows are partitioned once by the segment (keys, day), a struct that is
+    never null, so no null filter is inferred for the join. The last `depth`
+    rows of each segment are picked from the same partitioned rows, moved to
+    the next segment of the series through a small per-day table, and joined
+    back on the segment. When the caller's result keeps exactly the columns
+    of df (minus the day), both uses of the partitioned rows are the same
+    plan and Spark shuffles and scans the input once. If the caller drops
+    columns, use with_previous_rows instead: it scans twice but shuffles the
+    per-day tails after a partial top-k, which is cheaper than a second full
+    shuffle.
+    """
+    if depth not in (1, 2):
+        raise ValueError("depth must be 1 or 2")
+    cols = list(cols)
+    data = df.withColumn(SEG, F.struct(*[F.col(k) for k in keys], F.col(bucket)))
+    w = Window.partitionBy(SEG).orderBy(*_order(order))
+    ranked = data.withColumn("_rn", F.row_number().over(w)).withColumn(
+        "_cnt", F.count(F.lit(1)).over(Window.partitionBy(SEG))
+    )
+    # The tails carry every column, so both uses of `ranked` read the same
+    # columns and share one exchange.
+    everything = F.struct(*[F.col(c) for c in df.columns if c != bucket])
+    tails = (
+        ranked.filter(F.col("_rn") > F.col("_cnt") - depth)
+        .groupBy(SEG)
+        .agg(
+            *[
+                F.first(F.when(F.col("_rn") == F.col("_cnt") - (i - 1), everything), ignorenulls=True).alias(f"_t{i}")
+                for i in range(1, depth + 1)
+            ]
+        )
+    )
+    w_days = Window.partitionBy(*[F.col(SEG)[k] for k in keys]).orderBy(F.col(SEG)[bucket].asc_nulls_last())
+    ctx_cols = [F.lag("_t1", 1).over(w_days).alias("_c1")]
+    if depth == 2:
+        ctx_cols.append(
+            F.coalesce(F.lag("_t2", 1).over(w_days), F.lag("_t1", 2).over(w_days)).alias("_c2")
+        )
+    context = tails.select(SEG, *ctx_cols).filter(F.col(SEG)[bucket].isNotNull())
+    joined = ranked.join(context, SEG, "left")
+    lagged = {}
+    for c in cols:
+        lagged[f"{c}__lag1"] = F.when(F.col("_rn") == 1, F.col(f"_c1.{c}")).otherwise(
+            F.lag(c, 1).over(w)
+        )
+        if depth == 2:
+            lagged[f"{c}__lag2"] = (
+                F.when(F.col("_rn") == 1, F.col(f"_c2.{c}"))
+                .when(F.col("_rn") == 2, F.col(f"_c1.{c}"))
+                .otherwise(F.lag(c, 2).over(w))
+            )
+    return joined.withColumns(lagged).drop("_c1", "_c2", "_cnt")
+
+
 def with_positions(
     df: DataFrame,
     flags: dict,

@@ -148,3 +148,21 @@ def test_plan_has_no_single_partition_or_python(spark):
     plan = imp.impute(df)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_impute_scans_and_shuffles_input_once(spark, data_root):
+    import os
+    import re
+
+    from sensorq.operators.normalize import normalize
+    from sensorq.sources.tables import read_table
+
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        staged = normalize(read_table(spark, os.path.join(data_root, "sf0.001"), "readings"))
+        plan = imp.impute(staged)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert len(re.findall("FileScan parquet", plan)) == 1
+    assert "ReusedExchange" in plan
