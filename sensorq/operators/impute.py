@@ -60,7 +60,7 @@ def fill_previous_row(
     Only the first null of a run is filled. Rows without an event time are
     not part of any series and pass through. Columns are the input's.
     """
-    lagged = with_previous_rows(with_day(staged), measures, keys, order, depth=1)
+    lagged = with_previous_rows_shared(with_day(staged), measures, keys, order, depth=1)
     unplaced = F.col("date_time").isNull()
     return lagged.select(
         *[
@@ -94,8 +94,8 @@ def hour_end_rows(
     hour's last row: a top-1 per group that combines map-side, so a busy hour
     or station needs no single-task sort. Nulls are kept.
     """
-    lagged = with_previous_rows(with_day(staged), measures, keys, order, depth=1)
-    lagged = _placed(lagged)
+    rows = staged.select(*dict.fromkeys([*keys, *order, *measures]))
+    lagged = _placed(with_previous_rows_shared(with_day(rows), measures, keys, order, depth=1))
     row = F.struct(
         F.col("date_time"),
         *[F.coalesce(F.col(m), F.col(f"{m}__lag1")).alias(m) for m in measures],
@@ -228,7 +228,8 @@ def impute_cells(
     Rows without an event time are observed or unfilled.
     """
     base = [*keys, "file_name", "landed_at", "date_time"]
-    tiered = _tiered(staged, measures, keys, order, provenance=True)
+    rows = staged.select(*dict.fromkeys([*base, *order, *measures]))
+    tiered = _tiered(rows, measures, keys, order, provenance=True, shared=True)
 
     def cells(missing, tier, donor):
         return F.explode(
