@@ -128,7 +128,7 @@ def stale_stations(staged: DataFrame, stations: DataFrame, hours: float = 24.0)
     """
     last = staged.groupBy("station_id").agg(F.max("date_time").alias("last_time"))
     fleet_last = last.agg(F.max("last_time")).first()[0]
-    behind = (F.unix_micros(F.lit(fleet_last)) - F.unix_micros("last_time")) / 3_600_000_000.0
+    behind = (F.unix_micros(F.lit(fleet_last).cast("timestamp")) - F.unix_micros("last_time")) / 3_600_000_000.0
     late = last.select("station_id", "last_time", behind.alias("hours_behind")).filter(
         F.col("last_time").isNull() | (F.col("hours_behind") > F.lit(hours))
     )
