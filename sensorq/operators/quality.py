@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorq import functions as SF
 from sensorq.operators.rules import is_out_of_range
-from sensorq.operators.series import BUCKET, with_day, with_positions, with_previous_rows
+from sensorq.operators.series import BUCKET, with_day, with_positions, with_previous_rows_shared
 from sensorq.plans.joins import join_small
 from sensorq.schema import EXTREME_COLUMN, MEASURES, SERIES_ORDER, TEXT_MEASURES
 
@@ -29,7 +29,8 @@ def extreme_runs(staged: DataFrame, column: str = EXTREME_COLUMN, keys=("station
     of flagged rows sharing (position - running count of flagged rows).
     """
     flag = is_out_of_range(column)
-    pos = with_positions(with_day(_placed(staged)), {"x": flag}, keys)
+    rows = staged.select(*dict.fromkeys([*keys, *SERIES_ORDER, column]))
+    pos = with_positions(with_day(_placed(rows)), {"x": flag}, keys)
     v = SF.without_nan(column)
     return (
         pos.filter(flag)
@@ -48,7 +49,8 @@ def extreme_runs(staged: DataFrame, column: str = EXTREME_COLUMN, keys=("station
 def outage_runs(staged: DataFrame, measures=MEASURES, keys=("station_id",)) -> DataFrame:
     """Stretches of consecutive rows with a null measure, per station and measure."""
     flags = {f"m{i}": F.col(m).isNull() for i, m in enumerate(measures)}
-    pos = with_positions(with_day(_placed(staged)), flags, keys)
+    rows = staged.select(*dict.fromkeys([*keys, *SERIES_ORDER, *measures]))
+    pos = with_positions(with_day(_placed(rows)), flags, keys)
     cells = F.explode(
         F.filter(
             F.array(
@@ -366,8 +368,9 @@ def stuck_sensor_runs(
     returned (four slots: one hour of a frozen logger). Only stuck cells are
     unpivoted, and runs are found with running counts per (station, day).
     """
-    placed = with_day(_placed(staged))
-    lagged = with_previous_rows(placed, [*measures, "date_time"], keys, depth=1)
+    rows = staged.select(*dict.fromkeys([*keys, *SERIES_ORDER, *measures]))
+    placed = with_day(_placed(rows))
+    lagged = with_previous_rows_shared(placed, [*measures, "date_time"], keys, depth=1)
 
     def same(m):
         v, p = F.col(m), F.col(f"{m}__lag1")

@@ -177,30 +177,48 @@ def with_positions(
     For each name -> boolean Column in flags, adds _cum_<name>: how many rows up
     to and including this one have the flag set. With these, a run of
     consecutive flagged rows is the set of flagged rows sharing
-    _pos - _cum_<name>. Work is partitioned by (keys, day) with prefix sums of
-    a per-day summary carried in by a join.
+    _pos - _cum_<name>.
+
+    Rows are partitioned by the (keys, day) segment. Each segment's row count
+    and flag counts are read off the same partitioned rows, turned into
+    prefix sums over a small per-day table and joined back on the segment.
+    The per-segment summary keeps every column of df alive, so when the
+    caller's result uses all columns of df both branches are one plan and
+    the input is scanned and shuffled once.
     """
-    flagged = df.withColumns({f"_f_{k}": v.cast("long") for k, v in flags.items()})
-    daily = flagged.groupBy(*keys, bucket).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(f"_f_{k}").alias(f"_s_{k}") for k in flags]
+    data = df if SEG in df.columns else df.withColumn(SEG, F.struct(*[F.col(k) for k in keys], F.col(bucket)))
+    data = data.withColumns({f"_f_{k}": v.cast("long") for k, v in flags.items()})
+    w = Window.partitionBy(SEG).orderBy(*_order(order))
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = data.withColumns(
+        {"_rn": F.row_number().over(w), **{f"_in_{k}": F.sum(f"_f_{k}").over(running) for k in flags}}
+    )
+    everything = F.struct(*[F.col(c) for c in df.columns if c not in (bucket, SEG)])
+    daily = ranked.groupBy(SEG).agg(
+        F.max("_rn").alias("_n"),
+        *[F.max(f"_in_{k}").alias(f"_s_{k}") for k in flags],
+        F.first(everything).alias("_keep"),
+    )
+    before = (
+        Window.partitionBy(*[F.col(SEG)[k] for k in keys])
+        .orderBy(F.col(SEG)[bucket].asc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = daily.select(
-        *keys,
-        bucket,
+        SEG,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
         *[F.coalesce(F.sum(f"_s_{k}").over(before), F.lit(0)).alias(f"_off_{k}") for k in flags],
     )
-    w = day_window(keys, order, bucket)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = flagged.join(offsets, [*keys, bucket], "left")
+    out = ranked.join(offsets, SEG, "left")
     out = out.withColumns(
         {
-            "_pos": F.col("_off") + F.row_number().over(w),
-            **{f"_cum_{k}": F.col(f"_off_{k}") + F.sum(f"_f_{k}").over(running) for k in flags},
+            "_pos": F.col("_off") + F.col("_rn"),
+            **{f"_cum_{k}": F.col(f"_off_{k}") + F.col(f"_in_{k}") for k in flags},
         }
     )
-    return out.drop("_off", *[f"_off_{k}" for k in flags], *[f"_f_{k}" for k in flags])
+    return out.drop(
+        "_off", "_rn", *[f"_off_{k}" for k in flags], *[f"_f_{k}" for k in flags], *[f"_in_{k}" for k in flags]
+    )
 
 
 def any_of(conditions) -> Column:

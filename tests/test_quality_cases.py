@@ -96,3 +96,21 @@ def test_delivery_statuses(spark):
         "a": (1, 2, "ok"), "b": (1, 1, "undeclared"), "c": (1, 1, "count_mismatch"),
         "gone": (2, 0, "never_arrived"), "extra": (9, 1, "unannounced"),
     }
+
+
+def test_run_detection_scans_input_once(spark, data_root):
+    import os
+    import re
+
+    from sensorq.operators.normalize import normalize
+    from sensorq.sources.tables import read_table
+
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        staged = normalize(read_table(spark, os.path.join(data_root, "sf0.001"), "readings"))
+        for job in (qa.extreme_runs, qa.outage_runs, qa.stuck_sensor_runs):
+            plan = job(staged)._jdf.queryExecution().executedPlan().toString()
+            assert len(re.findall("FileScan parquet", plan)) == 1, job.__name__
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
