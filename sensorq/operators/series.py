@@ -182,9 +182,9 @@ def with_positions(
     Rows are partitioned by the (keys, day) segment. Each segment's row count
     and flag counts are read off the same partitioned rows, turned into
     prefix sums over a small per-day table and joined back on the segment.
-    The per-segment summary keeps every column of df alive, so when the
-    caller's result uses all columns of df both branches are one plan and
-    the input is scanned and shuffled once.
+    When the caller's result uses the key, order and flag columns of df and
+    no others, both branches read the same columns and Spark scans and
+    shuffles the input once.
     """
     data = df if SEG in df.columns else df.withColumn(SEG, F.struct(*[F.col(k) for k in keys], F.col(bucket)))
     data = data.withColumns({f"_f_{k}": v.cast("long") for k, v in flags.items()})
@@ -193,14 +193,14 @@ def with_positions(
     ranked = data.withColumns(
         {"_rn": F.row_number().over(w), **{f"_in_{k}": F.sum(f"_f_{k}").over(running) for k in flags}}
     )
-    everything = F.struct(*[F.col(c) for c in df.columns if c not in (bucket, SEG)])
-    daily = ranked.groupBy(SEG).agg(
+    # Grouping by the key columns as well keeps them in this branch, as the
+    # caller's result does, so that both branches read the same columns.
+    daily = ranked.groupBy(SEG, *keys).agg(
         F.max("_rn").alias("_n"),
         *[F.max(f"_in_{k}").alias(f"_s_{k}") for k in flags],
-        F.first(everything).alias("_keep"),
     )
     before = (
-        Window.partitionBy(*[F.col(SEG)[k] for k in keys])
+        Window.partitionBy(*keys)
         .orderBy(F.col(SEG)[bucket].asc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
