@@ -32,6 +32,34 @@ def day_window(keys, order=SERIES_ORDER, bucket: str = BUCKET):
     return Window.partitionBy(*keys, bucket).orderBy(*_order(order))
 
 
+def _in_day_lags(cols, w, depth: int) -> dict:
+    """Lags of each column inside its day segment, before any context."""
+    out = {}
+    for c in cols:
+        for i in range(1, depth + 1):
+            out[f"_d{i}_{c}"] = F.lag(c, i).over(w)
+    return out
+
+
+def _patched_lags(cols, depth: int) -> dict:
+    """c__lag1 and c__lag2: in-day lags, with a day's first rows taking the
+    carried context rows _c1 (previous row) and _c2 (the one before)."""
+    out = {}
+    for c in cols:
+        out[f"{c}__lag1"] = F.when(F.col("_rn") == 1, F.col(f"_c1.{c}")).otherwise(F.col(f"_d1_{c}"))
+        if depth == 2:
+            out[f"{c}__lag2"] = (
+                F.when(F.col("_rn") == 1, F.col(f"_c2.{c}"))
+                .when(F.col("_rn") == 2, F.col(f"_c1.{c}"))
+                .otherwise(F.col(f"_d2_{c}"))
+            )
+    return out
+
+
+def _lag_scratch(cols, depth: int) -> list:
+    return ["_c1", "_c2", *[f"_d{i}_{c}" for c in cols for i in range(1, depth + 1)]]
+
+
 def with_previous_rows(
     df: DataFrame,
     cols,
@@ -73,22 +101,12 @@ def with_previous_rows(
             F.coalesce(F.lag("_t2", 1).over(w_days), F.lag("_t1", 2).over(w_days)).alias("_c2")
         )
     context = tails.select(*keys, bucket, *ctx_cols).filter(F.col(bucket).isNotNull())
-    joined = df.join(context, [*keys, bucket], "left")
+    # Position and in-day lags come from one sort of the rows; the join then
+    # only patches the first rows of each day with the carried context.
     w = day_window(keys, order, bucket)
-    rn = F.row_number().over(w)
-    out = joined.withColumn("_rn", rn)
-    lagged = {}
-    for c in cols:
-        lagged[f"{c}__lag1"] = F.when(F.col("_rn") == 1, F.col(f"_c1.{c}")).otherwise(
-            F.lag(c, 1).over(w)
-        )
-        if depth == 2:
-            lagged[f"{c}__lag2"] = (
-                F.when(F.col("_rn") == 1, F.col(f"_c2.{c}"))
-                .when(F.col("_rn") == 2, F.col(f"_c1.{c}"))
-                .otherwise(F.lag(c, 2).over(w))
-            )
-    return out.withColumns(lagged).drop("_c1", "_c2")
+    ranked = df.withColumns({"_rn": F.row_number().over(w), **_in_day_lags(cols, w, depth)})
+    joined = ranked.join(context, [*keys, bucket], "left")
+    return joined.withColumns(_patched_lags(cols, depth)).drop(*_lag_scratch(cols, depth))
 
 
 SEG = "_seg"
@@ -127,7 +145,9 @@ def with_previous_rows_shared(
     cols = list(cols)
     data = df.withColumn(SEG, F.struct(*[F.col(k) for k in keys], F.col(bucket)))
     w = Window.partitionBy(SEG).orderBy(*_order(order))
-    ranked = data.withColumn("_rn", F.row_number().over(w)).withColumn(
+    # Position and in-day lags share one sort; the tails branch does not use
+    # the lags, so they are pruned there and both branches keep one exchange.
+    ranked = data.withColumns({"_rn": F.row_number().over(w), **_in_day_lags(cols, w, depth)}).withColumn(
         "_cnt", F.count(F.lit(1)).over(Window.partitionBy(SEG))
     )
     # The tails carry every column, so both uses of `ranked` read the same
@@ -151,18 +171,7 @@ def with_previous_rows_shared(
         )
     context = tails.select(SEG, *ctx_cols).filter(F.col(SEG)[bucket].isNotNull())
     joined = ranked.join(context, SEG, "left")
-    lagged = {}
-    for c in cols:
-        lagged[f"{c}__lag1"] = F.when(F.col("_rn") == 1, F.col(f"_c1.{c}")).otherwise(
-            F.lag(c, 1).over(w)
-        )
-        if depth == 2:
-            lagged[f"{c}__lag2"] = (
-                F.when(F.col("_rn") == 1, F.col(f"_c2.{c}"))
-                .when(F.col("_rn") == 2, F.col(f"_c1.{c}"))
-                .otherwise(F.lag(c, 2).over(w))
-            )
-    return joined.withColumns(lagged).drop("_c1", "_c2", "_cnt")
+    return joined.withColumns(_patched_lags(cols, depth)).drop(*_lag_scratch(cols, depth), "_cnt")
 
 
 def with_positions(
