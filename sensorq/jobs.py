@@ -159,10 +159,13 @@ def fill_previous_hour(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fill_from_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """First tier, then remaining gaps from the hourly lookup (equals impute)."""
-    rows = staged(spark, root)
-    lookup = imp.fill_previous_hour(imp.hour_end_rows(rows))
-    return imp.fill_from_hourly(imp.fill_previous_row(rows), lookup)
+    """First tier, then remaining gaps from the hourly lookup (equals impute).
+
+    The first tier and the hour ends share one shuffle of the readings.
+    """
+    rows = norm.project_target(staged(spark, root))
+    first, ends = imp.first_tier_with_hour_ends(rows)
+    return imp.fill_from_hourly(first, imp.fill_previous_hour(ends))
 
 
 def impute_fill_counts(spark: SparkSession, root: str) -> DataFrame:

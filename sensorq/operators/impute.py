@@ -95,17 +95,40 @@ def hour_end_rows(
     or station needs no single-task sort. Nulls are kept.
     """
     rows = staged.select(*dict.fromkeys([*keys, *order, *measures]))
-    lagged = _placed(with_previous_rows_shared(with_day(rows), measures, keys, order, depth=1))
-    row = F.struct(
-        F.col("date_time"),
-        *[F.coalesce(F.col(m), F.col(f"{m}__lag1")).alias(m) for m in measures],
+    return first_tier_with_hour_ends(rows, measures, keys, order)[1]
+
+
+def first_tier_with_hour_ends(
+    staged: DataFrame, measures=MEASURES, keys=("station_id",), order=SERIES_ORDER
+):
+    """(fill_previous_row's rows, hour_end_rows' rows) from one pass over staged.
+
+    Both come from the same partitioned, lagged rows. The hour-end pick carries
+    every input column, so all branches read the same columns and Spark scans
+    and shuffles the input once for the two; callers should pass only the
+    columns they keep.
+    """
+    lagged = with_previous_rows_shared(with_day(staged), measures, keys, order, depth=1)
+    unplaced = F.col("date_time").isNull()
+    filled = {m: F.coalesce(F.col(m), F.col(f"{m}__lag1")) for m in measures}
+    first = lagged.select(
+        *[
+            F.when(unplaced, F.col(c)).otherwise(filled[c]).alias(c) if c in measures else F.col(c)
+            for c in staged.columns
+        ]
     )
-    last = F.max_by(row, F.struct(*[F.col(c) for c in order])).alias("_last")
-    return (
-        lagged.groupBy(*keys, "date", F.hour("date_time").alias("hour"))
+    picked = F.struct(
+        *[F.col(c) for c in staged.columns if c not in measures],
+        *[filled[m].alias(m) for m in measures],
+    )
+    last = F.max_by(picked, F.struct(*[F.col(c) for c in order])).alias("_last")
+    ends = (
+        _placed(lagged)
+        .groupBy(*keys, "date", F.hour("date_time").alias("hour"))
         .agg(last)
-        .select(*keys, "date", "hour", "_last.*")
+        .select(*keys, "date", "hour", "_last.date_time", *[f"_last.{m}" for m in measures])
     )
+    return first, ends
 
 
 def fill_previous_hour(

@@ -135,6 +135,16 @@ def test_tiers_compose_to_impute(spark):
     assert sorted(composed.collect(), key=key) == sorted(imp.impute(df).collect(), key=key)
 
 
+def test_shared_first_tier_and_hour_ends_compose_to_impute(spark):
+    df = staged_frame(spark, _random_rows(13))
+    first, ends = imp.first_tier_with_hour_ends(df)
+    key = lambda r: repr(tuple(r))
+    assert sorted(first.collect(), key=key) == sorted(imp.fill_previous_row(df).collect(), key=key)
+    assert sorted(ends.collect(), key=key) == sorted(imp.hour_end_rows(df).collect(), key=key)
+    composed = imp.fill_from_hourly(first, imp.fill_previous_hour(ends))
+    assert sorted(composed.collect(), key=key) == sorted(imp.impute(df).collect(), key=key)
+
+
 def test_observed_values_never_change(spark):
     df = staged_frame(spark, _random_rows(11))
     cells = imp.impute_cells(df)
@@ -166,3 +176,23 @@ def test_impute_scans_and_shuffles_input_once(spark, data_root):
         spark.conf.set("spark.sql.adaptive.enabled", before)
     assert len(re.findall("FileScan parquet", plan)) == 1
     assert "ReusedExchange" in plan
+
+
+def test_tier_composition_scans_and_shuffles_input_once(spark, data_root):
+    import os
+    import re
+
+    from sensorq.operators.normalize import normalize, project_target
+    from sensorq.sources.tables import read_table
+
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        staged = normalize(read_table(spark, os.path.join(data_root, "sf0.001"), "readings"))
+        first, ends = imp.first_tier_with_hour_ends(project_target(staged))
+        out = imp.fill_from_hourly(first, imp.fill_previous_hour(ends))
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert len(re.findall("FileScan parquet", plan)) == 1
+    assert "ReusedExchange" in plan
