@@ -151,11 +151,16 @@ def publish_imputed(imputed: DataFrame, path: str, files: int = None) -> None:
 def consolidate(spark: SparkSession, stage: str, target: str, files: int = 1) -> None:
     """Compact a stage table into a target of `files` CSV files with headers.
 
+    files=None sizes the files by the data instead: the rows are rebalanced
+    and adaptive execution cuts them into partitions of about
+    spark.sql.adaptive.advisoryPartitionSizeInBytes, one file each, so a
+    large stage is compacted in parallel rather than through one task.
     Rows are unchanged and the stage is left as it is.
     """
     if stage.rstrip("/") == target.rstrip("/"):
         raise ValueError("the target must differ from the stage it is built from")
-    publish(read_stage(spark, stage), target, files)
+    rows = read_stage(spark, stage)
+    publish(rows if files else rows.hint("rebalance"), target, files)
 
 
 def read_staged_target(spark: SparkSession, path: str) -> DataFrame:
