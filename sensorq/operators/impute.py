@@ -311,56 +311,124 @@ def impute_until_stable(
     keys=("station_id",),
     order=SERIES_ORDER,
     max_passes: int = 100000,
+    fold_every: int = 8,
 ) -> DataFrame:
     """Apply the rule to its own output until a pass fills no more cells.
 
-    A pass only fills nulls and a filled cell never changes again, so after
-    the first pass only station-days that still hold a null cell can change.
-    Later passes therefore run on those days plus the two earlier days
-    holding rows of each (the context a day's first rows look back to);
-    days without nulls come through a pass unchanged even without their own
-    context. The result is stable exactly when a pass fills no cell. Each
-    pass is materialized with a reliable checkpoint under spark.checkpoint.dir,
-    so lineage stays short and a lost executor costs one pass.
+    A pass only fills nulls and a filled cell never changes again. A cell
+    reads only rows of its own day and the last two rows before that day,
+    which lie in the station's two previous days holding rows. So after the
+    first pass over everything, a day can change in a pass only if it still
+    holds a null and it, or one of its two previous days holding rows,
+    changed in the pass before. Each later pass recomputes just those
+    candidate days, reading their two earlier days as context, and the
+    result is stable exactly when no candidate day changes.
+
+    The windows, sorts and shuffles of a pass thus shrink with the changes
+    (which fall off quickly) instead of covering every day that held a null
+    on every pass; a pass still scans the stored versions to pick its days,
+    a semi-join that adaptive execution broadcasts once the day set is
+    small. State is versioned: the first pass's rows of the days involved
+    are version 0, each pass stores the rows of the days it changed as a new
+    version, and a per-day table (one row per station and day) records each
+    day's latest version and null count. Every fold_every passes the latest
+    rows are folded into a new version 0 so plans stay small. Versions and
+    per-day tables are materialized with reliable checkpoints under
+    spark.checkpoint.dir, so lineage stays short and a lost executor costs
+    at most one pass.
     """
+    from functools import reduce
+
     from sensorq.sources.workspace import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(staged.sparkSession)
     columns = staged.columns
+    key_day = [*keys, BUCKET]
 
     def one_pass(df):
         return _tiered(df, measures, keys, order, provenance=False).select(*columns)
 
-    day = F.to_date("date_time").alias(BUCKET)
+    def nulls_by_day(df):
+        return df.groupBy(*key_day).agg(F.sum(_null_cells(measures)).alias("_nulls"))
+
+    def with_bucket(df):
+        return df.withColumn(BUCKET, F.to_date("date_time"))
+
     full = one_pass(staged).checkpoint(eager=True)
-    placed = full.filter(F.col("date_time").isNotNull()).withColumn(BUCKET, day)
-    open_days = placed.filter(_null_cells(measures) > 0).select(*keys, BUCKET).distinct()
-    days = placed.select(*keys, BUCKET).distinct()
+    placed = with_bucket(full.filter(F.col("date_time").isNotNull()))
     w = Window.partitionBy(*keys).orderBy(BUCKET)
-    back = days.select(*keys, BUCKET, F.lag(BUCKET, 1).over(w).alias("_p1"), F.lag(BUCKET, 2).over(w).alias("_p2"))
-    work_days = (
-        back.join(open_days, [*keys, BUCKET], "left_semi")
-        .select(*keys, F.explode(F.array(BUCKET, "_p1", "_p2")).alias(BUCKET))
-        .filter(F.col(BUCKET).isNotNull())
-        .distinct()
+    days = (
+        nulls_by_day(placed)
+        .select(
+            *key_day,
+            "_nulls",
+            F.lag(BUCKET, 1).over(w).alias("_p1"),
+            F.lag(BUCKET, 2).over(w).alias("_p2"),
+            F.lead(BUCKET, 1).over(w).alias("_n1"),
+            F.lead(BUCKET, 2).over(w).alias("_n2"),
+        )
+        .checkpoint(eager=True)
+    )
+
+    def spread(day_set, neighbours):
+        """The days of day_set plus the named neighbours of each, as (keys, day)."""
+        return (
+            days.join(day_set, key_day, "left_semi")
+            .select(*keys, F.explode(F.array(BUCKET, *neighbours)).alias(BUCKET))
+            .filter(F.col(BUCKET).isNotNull())
+            .distinct()
+        )
+
+    open_days = days.filter(F.col("_nulls") > 0).select(*key_day)
+    work_days = spread(open_days, ["_p1", "_p2"]).checkpoint(eager=True)
+    versions = [placed.join(work_days, key_day, "left_semi").withColumn("_v", F.lit(0)).checkpoint(eager=True)]
+    state = (
+        days.join(work_days, key_day, "left_semi")
+        .select(*key_day, "_nulls", F.lit(0).alias("_v"))
         .checkpoint(eager=True)
     )
-    work = placed.join(work_days, [*keys, BUCKET], "left_semi").drop(BUCKET).checkpoint(eager=True)
-    nulls = lambda df: df.agg(F.sum(_null_cells(measures))).first()[0] or 0
-    before = nulls(work)
+
+    def latest(day_set=None):
+        """Rows of the latest version of each day (of day_set, if given)."""
+        parts = versions if day_set is None else [v.join(day_set, key_day, "left_semi") for v in versions]
+        current = state if day_set is None else state.join(day_set, key_day, "left_semi")
+        rows = reduce(lambda a, b: a.unionByName(b), parts)
+        return rows.join(current.select(*key_day, "_v"), [*key_day, "_v"], "inner")
+
+    candidates = open_days
     passes = 1
-    while before > 0:
+    while candidates.limit(1).count() > 0:
         if passes >= max_passes:
             raise RuntimeError("imputation did not become stable")
-        nxt = one_pass(work).checkpoint(eager=True)
+        rows = latest(spread(candidates, ["_p1", "_p2"])).select(*columns)
+        out = with_bucket(one_pass(rows)).join(candidates, key_day, "left_semi").checkpoint(eager=True)
         passes += 1
-        after = nulls(nxt)
-        work = nxt
-        if after == before:
+        before = state.select(*key_day, F.col("_nulls").alias("_before"))
+        changed = (
+            nulls_by_day(out)
+            .join(before, key_day)
+            .filter(F.col("_nulls") < F.col("_before"))
+            .select(*key_day, "_nulls")
+            .checkpoint(eager=True)
+        )
+        if changed.limit(1).count() == 0:
             break
-        before = after
-    rest = full.withColumn(BUCKET, day).join(work_days, [*keys, BUCKET], "left_anti").drop(BUCKET)
-    return project_target(rest.unionByName(work))
+        versions.append(out.join(changed, key_day, "left_semi").withColumn("_v", F.lit(passes)).checkpoint(eager=True))
+        state = (
+            state.join(changed, key_day, "left_anti")
+            .unionByName(changed.withColumn("_v", F.lit(passes)))
+            .checkpoint(eager=True)
+        )
+        candidates = (
+            spread(changed, ["_n1", "_n2"])
+            .join(state.filter(F.col("_nulls") > 0), key_day, "left_semi")
+            .checkpoint(eager=True)
+        )
+        if len(versions) > fold_every:
+            versions = [latest().withColumn("_v", F.lit(0)).checkpoint(eager=True)]
+            state = state.withColumn("_v", F.lit(0)).checkpoint(eager=True)
+    rest = with_bucket(full).join(work_days, key_day, "left_anti").drop(BUCKET)
+    return project_target(rest.unionByName(latest().select(*columns)))
 
 
 def imputed_share_daily(staged: DataFrame, measures=MEASURES, keys=("station_id",)) -> DataFrame:
