@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorq.operators.normalize import project_target
+from sensorq.plans.joins import BROADCAST_MAX_ROWS
 from sensorq.operators.series import BUCKET, SEG, with_day, with_previous_rows, with_previous_rows_shared
 from sensorq.schema import MEASURES, SERIES_ORDER
 
@@ -370,10 +371,10 @@ def impute_until_stable(
         .checkpoint(eager=True)
     )
 
-    def spread(day_set, neighbours):
+    def spread(day_set, neighbours, hint=lambda df: df):
         """The days of day_set plus the named neighbours of each, as (keys, day)."""
         return (
-            days.join(day_set, key_day, "left_semi")
+            days.join(hint(day_set), key_day, "left_semi")
             .select(*keys, F.explode(F.array(BUCKET, *neighbours)).alias(BUCKET))
             .filter(F.col(BUCKET).isNotNull())
             .distinct()
@@ -388,20 +389,33 @@ def impute_until_stable(
         .checkpoint(eager=True)
     )
 
-    def latest(day_set=None):
+    def latest(day_set=None, hint=lambda df: df):
         """Rows of the latest version of each day (of day_set, if given)."""
-        parts = versions if day_set is None else [v.join(day_set, key_day, "left_semi") for v in versions]
-        current = state if day_set is None else state.join(day_set, key_day, "left_semi")
+        if day_set is None:
+            parts, current = versions, state
+        else:
+            parts = [v.join(hint(day_set), key_day, "left_semi") for v in versions]
+            current = hint(state.join(hint(day_set), key_day, "left_semi"))
         rows = reduce(lambda a, b: a.unionByName(b), parts)
         return rows.join(current.select(*key_day, "_v"), [*key_day, "_v"], "inner")
 
     candidates = open_days
     passes = 1
-    while candidates.limit(1).count() > 0:
+    while True:
+        # One count tells both whether anything can still change and whether
+        # this pass's day sets (candidates, their context of at most three
+        # times as many days, and the changed days) are proven small enough
+        # to broadcast instead of shuffling the stored rows against them.
+        bound = BROADCAST_MAX_ROWS // 3
+        n_candidates = candidates.limit(bound + 1).count()
+        if n_candidates == 0:
+            break
         if passes >= max_passes:
             raise RuntimeError("imputation did not become stable")
-        rows = latest(spread(candidates, ["_p1", "_p2"])).select(*columns)
-        out = with_bucket(one_pass(rows)).join(candidates, key_day, "left_semi").checkpoint(eager=True)
+        hint = F.broadcast if n_candidates <= bound else (lambda df: df)
+        context = spread(candidates, ["_p1", "_p2"], hint)
+        rows = latest(context, hint).select(*columns)
+        out = with_bucket(one_pass(rows)).join(hint(candidates), key_day, "left_semi").checkpoint(eager=True)
         passes += 1
         before = state.select(*key_day, F.col("_nulls").alias("_before"))
         changed = (
@@ -413,14 +427,14 @@ def impute_until_stable(
         )
         if changed.limit(1).count() == 0:
             break
-        versions.append(out.join(changed, key_day, "left_semi").withColumn("_v", F.lit(passes)).checkpoint(eager=True))
+        versions.append(out.join(hint(changed), key_day, "left_semi").withColumn("_v", F.lit(passes)).checkpoint(eager=True))
         state = (
-            state.join(changed, key_day, "left_anti")
+            state.join(hint(changed), key_day, "left_anti")
             .unionByName(changed.withColumn("_v", F.lit(passes)))
             .checkpoint(eager=True)
         )
         candidates = (
-            spread(changed, ["_n1", "_n2"])
+            spread(changed, ["_n1", "_n2"], hint)
             .join(state.filter(F.col("_nulls") > 0), key_day, "left_semi")
             .checkpoint(eager=True)
         )
