@@ -22,6 +22,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +30,12 @@ from sensorq.llm.tables import dropped, stored
 
 WINDOW = 200
 GRAM = 48
+TRIGGER_PHRASES = 10_000
 CHUNK = 1 << 17
 MIX = np.uint64(0xD6E8FEB86659FD93)
 BASE = 0x9E3779B97F4A7C15
+SUFFIXES = {"trigger": "long", "part": "int", "doc": "long", "open": "boolean", "at": "array<int>", "marks": "array<long>"}
+SUFFIX_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.list_(pa.int32()), pa.list_(pa.int64()))
 #: Low bits of a hash make room for its place, so that the lowest one names it.
 PLACE = np.uint64((1 << 18) - 1)
 
@@ -105,9 +109,14 @@ def _parsed(docs: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def _suffixes(docs: DataFrame, dictionary: DataFrame, window: int) -> DataFrame:
-    """Fingerprints of all windows of dictionary phrases, read from the text where each was first seen."""
-    entry = F.struct("first", "last", "trigger", "open")
-    wanted = dictionary.select("seen.*", "trigger", (F.col("times") == 1).alias("open"))
+    """Fingerprints of the windows of dictionary phrases, read from the text where each was first seen.
+
+    One row holds those of one phrase. A trigger with very many phrases is
+    dealt into parts by fingerprint, so that equal ones still meet.
+    """
+    parts = dictionary.groupBy("trigger").agg(F.ceil(F.count("*") / TRIGGER_PHRASES).cast("int").alias("parts"))
+    entry = F.struct("first", "last", "trigger", "open", "parts")
+    wanted = dictionary.join(parts, "trigger").select("seen.*", "trigger", "parts", (F.col("times") == 1).alias("open"))
     wanted = wanted.groupBy("doc").agg(F.collect_set(entry).alias("entries"))
 
     def marks(batches):
@@ -116,15 +125,48 @@ def _suffixes(docs: DataFrame, dictionary: DataFrame, window: int) -> DataFrame:
             for doc, text, entries in zip(batch["doc"].to_pylist(), batch["bytes"], batch["entries"].to_pylist(), strict=True):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
                 for e in entries:
-                    own = suffix_marks(data, e["first"], e["last"], window).view(np.int64)
-                    same = lambda value, kind, n=len(own): np.full(n, value, kind)
+                    own = suffix_marks(data, e["first"], e["last"], window)
                     at = np.arange(e["first"], e["last"] + 1, dtype=np.int32)
-                    found.append((own, same(e["trigger"] & 0x7FFFFFFF, np.int32), same(doc, np.int64), at, same(e["open"], bool)))
+                    dealt = own % np.uint64(e["parts"])
+                    for part in np.unique(dealt).tolist():
+                        mine = dealt == part
+                        found.append((e["trigger"], part, doc, e["open"], at[mine], own[mine].view(np.int64)))
             if found:
-                columns = [pa.array(np.concatenate(column)) for column in zip(*found, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["mark", "trigger", "doc", "at", "open"])
-
-    return docs.join(wanted, "doc").mapInArrow(marks, "mark long, trigger int, doc long, at int, open boolean")
+                columns = [pa.array(c, k) for c, k in zip(zip(*found, strict=True), SUFFIX_TYPES, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, list(SUFFIXES))
+
+    kinds = ", ".join(f"{name} {kind}" for name, kind in SUFFIXES.items())
+    return docs.join(wanted, "doc").select("doc", "bytes", "entries").mapInArrow(marks, kinds)
+
+
+def _matches(rows: pa.Table) -> pa.RecordBatch:
+    """Ranges of windows of open phrases whose fingerprint another phrase has too."""
+    sizes = pc.list_value_length(rows["marks"]).to_numpy()
+    marks = rows["marks"].combine_chunks().flatten().to_numpy()
+    at = rows["at"].combine_chunks().flatten().to_numpy()
+    _, same, times = np.unique(marks, return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    hit = (times[same] > 1) & rows["open"].to_numpy()[row]
+    row, at = row[hit], at[hit]
+    starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(at)), bool), (np.diff(at) != 1) | (np.diff(row) != 0))))
+    ends = np.append(starts[1:], len(at))[: len(starts)] - 1
+    columns = [pa.array(rows["doc"].to_numpy()[row[starts]]), pa.array(at[starts]), pa.array(at[ends])]
+    return pa.RecordBatch.from_arrays(columns, ["doc", "first", "last"])
+
+
+def _matched(batches):
+    """Matches of sorted suffix rows; phrases that share a trigger and part are compared together."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if held is None else pa.concat_tables([held, rows])
+        trigger, part = rows["trigger"].to_numpy(), rows["part"].to_numpy()
+        done = int(np.argmax((trigger == trigger[-1]) & (part == part[-1]))) if len(rows) else 0
+        if done:
+            yield _matches(rows.slice(0, done))
+        held = rows.slice(done)
+    if held is not None and len(held):
+        yield _matches(held)
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
@@ -140,9 +182,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) ->
     varied = shared.where("varied")
     seen = F.min(F.struct("doc", "first", "last")).alias("seen")
     dictionary = stored(varied.groupBy("trigger", "phrase").agg(F.count("*").alias("times"), seen), "dictionary")
-    suffixes = stored(_suffixes(docs, dictionary, window), "suffixes")
-    twice = suffixes.groupBy("mark", "trigger").count().where(F.col("count") > 1).drop("count")
-    matched = suffixes.where("open").join(twice, ["mark", "trigger"]).select("doc", F.col("at").alias("first"), F.col("at").alias("last"))
+    suffixes = _suffixes(docs, dictionary, window).repartition("trigger", "part").sortWithinPartitions("trigger", "part")
+    matched = stored(suffixes.mapInArrow(_matched, "doc long, first int, last int"), "matched-suffixes")
     whole = varied.join(dictionary.where("times > 1").select("trigger", "phrase"), ["trigger", "phrase"])
     ranges = [rows.select("doc", "first", "last") for rows in (shared.where("NOT varied"), whole, matched)]
     return ranges[0].union(ranges[1]).union(ranges[2])
