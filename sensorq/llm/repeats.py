@@ -177,6 +177,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) ->
     parse = stored(_parsed(docs, window, gram), "parse")
     triggers = parse.groupBy("trigger").agg(F.count("*").alias("n"), F.min("phrase").alias("a"), F.max("phrase").alias("b"))
     triggers = triggers.where("n > 1").select("trigger", (F.col("a") != F.col("b")).alias("varied"))
+    triggers = stored(triggers, "shared-triggers")
     shared = stored(parse.join(triggers, "trigger"), "shared-phrases")
     dropped(parse)
     varied = shared.where("varied")
