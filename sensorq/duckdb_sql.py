@@ -87,7 +87,7 @@ FROM y
 PARSE_INTERVAL_LABEL_SQL = """
 WITH labels AS (SELECT DISTINCT Time FROM readings),
 x AS (SELECT Time AS raw_time, trim(Time, ' ') AS t FROM labels)
-SELECT raw_time AS "Time", t AS time, left(t, 5) AS hhmm,
+SELECT raw_time, t AS time, left(t, 5) AS hhmm,
   TRY_CAST(left(t, 2) AS INTEGER) AS start_hour,
   CASE WHEN TRY_CAST(left(t, 2) AS INTEGER) < 12 THEN 'AM' ELSE 'PM' END AS am_flag,
   CASE WHEN regexp_full_match(left(t, 5), '([01][0-9]|2[0-3]):[0-5][0-9]')

@@ -14,13 +14,14 @@ from sensorq.operators import normalize as norm
 from sensorq.operators import quality as qa
 from sensorq.operators import rules as ru
 from sensorq.operators import summaries as su
-from sensorq.sources.tables import read_readings, read_table
+from sensorq.sources.tables import read_table
+from sensorq.sources.workspace import scratch_dir
 
 WITH_SITE = ("station_id", "site_id", "file_name", "landed_at")
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
-    return read_readings(spark, root)
+    return read_table(spark, root, "readings")
 
 
 def staged(spark: SparkSession, root: str, carry=norm.CARRY) -> DataFrame:
@@ -76,9 +77,10 @@ def irradiance_numeric(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Rows whose labels cannot be placed in time, with the reason."""
-    _, quarantine = norm.split_by_label(readings(spark, root))
-    return quarantine
+    """Stage the rows whose labels can be placed in time; return the others as written, with the reason."""
+    folder = scratch_dir(spark, "labels")
+    norm.write_by_label(readings(spark, root), f"{folder}/stage", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 # Routing and alerts ----------------------------------------------------------

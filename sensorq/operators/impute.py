@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from sensorq.operators.normalize import project_target
 from sensorq.plans.joins import BROADCAST_MAX_ROWS
-from sensorq.operators.series import BUCKET, SEG, with_day, with_previous_rows, with_previous_rows_shared
+from sensorq.operators.series import BUCKET, SEG, day_window, with_day, with_previous_rows, with_previous_rows_shared
 from sensorq.schema import MEASURES, SERIES_ORDER
 
 HOUR = "_hour"
@@ -311,7 +311,6 @@ def impute_until_stable(
     measures=MEASURES,
     keys=("station_id",),
     order=SERIES_ORDER,
-    max_passes: int = 100000,
     fold_every: int = 8,
 ) -> DataFrame:
     """Apply the rule to its own output until a pass fills no more cells.
@@ -343,6 +342,10 @@ def impute_until_stable(
     from sensorq.sources.workspace import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(staged.sparkSession)
+    # Copies of one slot keep their places in all passes, whatever gets filled.
+    place = F.row_number().over(day_window(keys, order))
+    staged = staged.withColumn(BUCKET, F.to_date("date_time")).withColumn("_place", place).drop(BUCKET)
+    order = ["date_time", "_place"]
     columns = staged.columns
     key_day = [*keys, BUCKET]
 
@@ -410,8 +413,6 @@ def impute_until_stable(
         n_candidates = candidates.limit(bound + 1).count()
         if n_candidates == 0:
             break
-        if passes >= max_passes:
-            raise RuntimeError("imputation did not become stable")
         hint = F.broadcast if n_candidates <= bound else (lambda df: df)
         context = spread(candidates, ["_p1", "_p2"], hint)
         rows = latest(context, hint).select(*columns)

@@ -76,12 +76,12 @@ def parse_event_time(df: DataFrame) -> DataFrame:
 
 
 def parse_interval_label(df: DataFrame) -> DataFrame:
-    """One row per distinct interval label: slot start, hour, AM/PM, end check."""
+    """One row per distinct interval label (raw_time): slot start, hour, AM/PM, end check."""
     labels = df.select("Time").distinct()
     time = SF.trim_label("Time")
     hhmm = SF.interval_start(time)
     return labels.select(
-        "Time",
+        F.col("Time").alias("raw_time"),
         time.alias("time"),
         hhmm.alias("hhmm"),
         SF.hour_prefix(time).alias("start_hour"),
@@ -120,3 +120,9 @@ def split_by_label(raw: DataFrame, carry=CARRY):
         *columns, F.coalesce(F.col("_reason"), F.lit("time_bad")).alias("reason")
     )
     return valid, quarantine
+
+
+def write_by_label(raw: DataFrame, stage: str, quarantine: str) -> None:
+    """Write the two parts of split_by_label as Parquet tables; every row lands in one of them."""
+    for part, path in zip(split_by_label(raw), (stage, quarantine), strict=True):
+        part.write.parquet(path)

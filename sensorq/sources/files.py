@@ -96,23 +96,19 @@ def with_stage_day(staged: DataFrame) -> DataFrame:
     return staged.withColumn(STAGE_PARTITION, F.to_date("date_time"))
 
 
-def cluster_by_day(df: DataFrame, files_per_day: int = 1, day: str = STAGE_PARTITION, key: str = "station_id"):
-    """Group rows so that a day-partitioned write makes few files per day.
+def cluster_by_day(df: DataFrame, day: str = STAGE_PARTITION) -> DataFrame:
+    """Gather the rows of each day for a day-partitioned write.
 
     Without this every task writes a file into every day folder it has rows
-    for (tasks x days small files). Rows are hashed on (day, station bucket),
-    so each day's rows are spread over `files_per_day` tasks and each day
-    folder receives about that many files; raise it for large days.
+    for. Adaptive execution merges small days into one task and splits a large
+    day over several, each of about the session's advisory partition size.
     """
-    bucket = F.pmod(F.hash(F.col(key)), F.lit(int(files_per_day)))
-    return df.repartition(F.col(day), bucket)
+    return df.hint("rebalance", F.col(day))
 
 
-def write_stage(
-    staged: DataFrame, path: str, mode: str = "append", header: bool = False, files_per_day: int = 1
-) -> None:
+def write_stage(staged: DataFrame, path: str, mode: str = "append", header: bool = False) -> None:
     """Write staged rows to a stage table laid out by event day."""
-    out = cluster_by_day(with_stage_day(staged.select(*STAGED_COLUMNS)), files_per_day)
+    out = cluster_by_day(with_stage_day(staged.select(*STAGED_COLUMNS)))
     _writer(out, header).mode(mode).partitionBy(STAGE_PARTITION).csv(path)
 
 

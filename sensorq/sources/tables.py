@@ -9,23 +9,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan root/name.parquet. Filters and column selections applied later
     are pushed into this scan by the optimizer."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def balanced(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its file layout yields too few splits.
-
-    A Parquet row group is never split, so a small table written as one
-    group reads in a single task and every per-row step before the first
-    shuffle (label parsing, text-to-number conversion) runs there. Only then
-    is the scan redistributed round-robin; a large input with many row
-    groups is left as it is and pays no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < max(2, cores // 2):
-        return df.repartition(cores)
-    return df
-
-
-def read_readings(spark: SparkSession, root: str) -> DataFrame:
-    """The readings table, balanced across cores (see balanced)."""
-    return balanced(read_table(spark, root, "readings"))

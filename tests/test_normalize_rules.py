@@ -87,7 +87,7 @@ def test_irradiance_text(spark, text, value):
 
 def test_interval_label_end_check(spark):
     df = spark.createDataFrame([("23:45-00:00",), ("10:00-10:15",), ("10:00-10:30",), ("x",), (None,)], "Time string")
-    got = {r.Time: r.end_ok for r in norm.parse_interval_label(df).collect()}
+    got = {r.raw_time: r.end_ok for r in norm.parse_interval_label(df).collect()}
     assert got == {"23:45-00:00": True, "10:00-10:15": True, "10:00-10:30": False, "x": False, None: None}
 
 
@@ -163,3 +163,12 @@ def test_limit_rules_site_overrides_default(spark):
     )
     got = {(r.station_id, r.measure, r.rule_id) for r in rules.limit_breaches(staged, limits).collect()}
     assert got == {(1, "Tcontainer_2", 201), (3, "Humidity", 203), (4, "Tcontainer_2", 101)}
+
+
+def test_both_label_tables_hold_every_row_once(spark, data_root, scratch_dir):
+    raw = spark.read.parquet(f"{data_root}/odd/readings.parquet")
+    stage, quarantine = f"{scratch_dir}/stage", f"{scratch_dir}/quarantine"
+    norm.write_by_label(raw, stage, quarantine)
+    valid, aside = spark.read.parquet(stage), spark.read.parquet(quarantine)
+    assert valid.where("date_time IS NULL").count() == 0 and aside.where("reason IS NULL").count() == 0
+    assert valid.count() + aside.count() == raw.count()
