@@ -5,7 +5,7 @@ whose centroids have the largest inner product with it, as many as a sample
 needs to find nearly all its neighbours. Within a list, vectors
 and query are rotated at random, which spreads a vector's length evenly over
 its dimensions. The scan takes blocks of dimensions: after each, a hypothesis
-test on the partial products abandons candidates that can hardly reach the
+test on the partial distances abandons candidates that can hardly reach the
 query's best ones. What is left is measured in full on the original vectors.
 
 Lists of any length are dealt into cells of bounded size. Null, zero and
@@ -25,7 +25,7 @@ SAMPLE_ROWS = 20_000
 MOST_LISTS = 512
 RECALL = 0.98
 BLOCK = 16
-CONFIDENCE = 4.0
+CONFIDENCE = 2.5
 CELL_ROWS = 8192
 FOUND = "query_id long, vec_id long, score double"
 
@@ -68,29 +68,27 @@ def rotation(dimensions: int, seed: int = 3) -> np.ndarray:
 def adaptive_scan(queries: np.ndarray, vectors: np.ndarray, least: np.ndarray, turn: np.ndarray):
     """Pairs (query, vector) whose inner product may reach the query's own least value.
 
-    After each block of rotated dimensions, the open part of a product is
-    about normal around 0 with deviation |q| |v| / sqrt(n), from the open
-    parts' lengths and number n of dimensions. A pair is dropped when even
-    CONFIDENCE deviations would not lift it to the least value.
+    A least inner product is a largest distance. After a random rotation, the
+    first n of d dimensions hold about n / d of a squared distance, give or take
+    a deviation that shrinks with the root of n. A pair is dropped when its
+    partial distance exceeds what the largest distance allows by more than
+    CONFIDENCE such deviations; what lasts to the end is compared in full.
     """
     queries, vectors = queries @ turn, vectors @ turn
     dimensions = queries.shape[1]
-    asks = np.cumsum(queries[:, ::-1] ** 2, axis=1)[:, ::-1] ** 0.5
-    holds = np.cumsum(vectors[:, ::-1] ** 2, axis=1)[:, ::-1] ** 0.5
-    partial = queries[:, :BLOCK] @ vectors[:, :BLOCK].T
+    asks, holds = np.cumsum(queries**2, axis=1), np.cumsum(vectors**2, axis=1)
     at = min(BLOCK, dimensions)
-    if at < dimensions:
-        reach = CONFIDENCE / (dimensions - at) ** 0.5 * np.outer(asks[:, at], holds[:, at])
-        q, v = np.nonzero(partial + reach >= least[:, None])
-    else:
-        q, v = np.nonzero(partial >= least[:, None] - 1e-9)
-    partial = partial[q, v]
+    partial = queries[:, :at] @ vectors[:, :at].T
+    farthest = asks[:, -1:] + holds[None, :, -1] - 2 * least[:, None]
+    allowed = at / dimensions * (1 + CONFIDENCE / at**0.5) ** 2
+    q, v = np.nonzero(asks[:, at - 1 : at] + holds[None, :, at - 1] - 2 * partial <= allowed * farthest + 1e-9)
+    partial, farthest = partial[q, v], farthest[q, v]
     while at < dimensions:
         end = min(at + BLOCK, dimensions)
         partial = partial + np.einsum("ij,ij->i", queries[q, at:end], vectors[v, at:end])
-        reach = CONFIDENCE / (dimensions - end) ** 0.5 * asks[q, end] * holds[v, end] if end < dimensions else 1e-9
-        alive = partial + reach >= least[q]
-        q, v, partial, at = q[alive], v[alive], partial[alive], end
+        allowed = end / dimensions * (1 + CONFIDENCE / end**0.5) ** 2 if end < dimensions else 1.0
+        alive = asks[q, end - 1] + holds[v, end - 1] - 2 * partial <= allowed * farthest + 1e-9
+        q, v, partial, farthest, at = q[alive], v[alive], partial[alive], farthest[alive], end
     return q, v
 
 
@@ -126,9 +124,10 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, recall: float = RE
     count = rows.count()
     if not count:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sample = np.unique(sampled(rows, "embedding", "vec_id", SAMPLE_ROWS), axis=0)
+    sample = sampled(rows, "embedding", "vec_id", SAMPLE_ROWS)
     centres = centroids(sample, min(MOST_LISTS, int(count**0.5) + 1))
-    probes = probes_for(recall, sample, centres, k)
+    # A frequent vector gets a centroid of its own, but must not decide how far others search.
+    probes = probes_for(recall, np.unique(sample, axis=0), centres, k)
     turn = rotation(sample.shape[1])
 
     def listed(embeddings: pa.Array) -> pa.Array:
