@@ -8,6 +8,8 @@ from sensorq.sources.tables import read_table
 from sensorq.sources.workspace import scratch_dir
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Paths of the tables that stored() wrote in this process, by folder name, which is unique.
+_written: dict[str, str] = {}
 
 
 def columns_of(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
@@ -37,14 +39,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_dir(spark, name)
     with shuffles_freed(spark):
         df.write.parquet(path)
+    _written[path.rpartition("/")[2]] = path
     return spark.read.schema(df.schema).parquet(path)
 
 
 def dropped(df: DataFrame) -> None:
-    """Delete the folder that stored() wrote for df, once nothing reads it."""
+    """Delete the table that stored() wrote for df, once nothing reads it; other tables stay."""
     spark = df.sparkSession
-    hadoop = spark._jvm.org.apache.hadoop.fs.Path
-    for folder in {file.rpartition("/")[0] for file in df.inputFiles()}:
-        if "/sensorq-" in folder:
-            path = hadoop(folder)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    for name in {file.split("/")[-2] for file in df.inputFiles()} & _written.keys():
+        path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop(name))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
