@@ -25,11 +25,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorq.operators.normalize import project_target
-from sensorq.plans.joins import BROADCAST_MAX_ROWS
-from sensorq.operators.series import BUCKET, SEG, day_window, with_day, with_previous_rows, with_previous_rows_shared
+from sensorq.operators.series import (
+    BUCKET,
+    SEG,
+    any_of,
+    day_window,
+    with_day,
+    with_previous_rows,
+    with_previous_rows_shared,
+)
 from sensorq.schema import MEASURES, SERIES_ORDER
+from sensorq.sources.workspace import ensure_checkpoint_dir
 
 HOUR = "_hour"
+PLACE = "_place"
 TIERS = ["observed", "previous_row", "hour_end", "previous_hour_end", "unfilled"]
 
 
@@ -241,9 +250,9 @@ def impute(
 
 
 def impute_cells(
-    staged: DataFrame, measures=MEASURES, keys=("station_id",), order=SERIES_ORDER
+    staged: DataFrame, measures=MEASURES, keys=("station_id",), order=SERIES_ORDER, only_missing=False
 ) -> DataFrame:
-    """Every measure cell with how imputation sets it.
+    """Every measure cell, or every missing one, with how imputation sets it.
 
     One row per input row and measure with: the row's keys and delivery
     columns, measure, missing (null in the input), tier (observed,
@@ -255,38 +264,28 @@ def impute_cells(
     rows = staged.select(*dict.fromkeys([*base, *order, *measures]))
     tiered = _tiered(rows, measures, keys, order, provenance=True, shared=True)
 
-    def cells(missing, tier, donor):
-        return F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(m).alias("measure"),
-                        missing(m).alias("missing"),
-                        tier(m).alias("tier"),
-                        donor(m).alias("donor_time"),
-                    )
-                    for m in measures
-                ]
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(m).alias("measure"),
+                (F.col(f"_tier_{m}") != F.lit("observed")).alias("missing"),
+                F.col(f"_tier_{m}").alias("tier"),
+                F.col(f"_donor_{m}").alias("donor_time"),
             )
-        ).alias("_cell")
-
-    return tiered.select(
-        *base,
-        cells(
-            lambda m: F.col(f"_tier_{m}") != F.lit("observed"),
-            lambda m: F.col(f"_tier_{m}"),
-            lambda m: F.col(f"_donor_{m}"),
-        ),
-    ).select(*base, "_cell.*")
+            for m in measures
+        ]
+    )
+    if only_missing:
+        # Picked before the explode, so that observed cells never become rows.
+        cells = F.filter(cells, lambda cell: cell["missing"])
+    return tiered.select(*base, F.explode(cells).alias("_cell")).select(*base, "_cell.*")
 
 
 def impute_cell_sources(staged: DataFrame, **kw) -> DataFrame:
     """Every missing cell with the tier and donor reading that filled it."""
-    cells = impute_cells(staged, **kw)
+    cells = impute_cells(staged, only_missing=True, **kw)
     keys = kw.get("keys", ("station_id",))
-    return cells.filter(F.col("missing")).select(
-        *keys, "file_name", "landed_at", "date_time", "measure", "tier", "donor_time"
-    )
+    return cells.select(*keys, "file_name", "landed_at", "date_time", "measure", "tier", "donor_time")
 
 
 def impute_fill_counts(staged: DataFrame, measures=MEASURES, keys=("station_id",), **kw):
@@ -302,148 +301,44 @@ def impute_fill_counts(staged: DataFrame, measures=MEASURES, keys=("station_id",
     )
 
 
-def _null_cells(measures):
-    return sum((F.col(m).isNull().cast("long") for m in measures), F.lit(0))
-
-
 def impute_until_stable(
-    staged: DataFrame,
-    measures=MEASURES,
-    keys=("station_id",),
-    order=SERIES_ORDER,
-    fold_every: int = 8,
+    staged: DataFrame, measures=MEASURES, keys=("station_id",), order=SERIES_ORDER
 ) -> DataFrame:
     """Apply the rule to its own output until a pass fills no more cells.
 
-    A pass only fills nulls and a filled cell never changes again. A cell
-    reads only rows of its own day and the last two rows before that day,
-    which lie in the station's two previous days holding rows. So after the
-    first pass over everything, a day can change in a pass only if it still
-    holds a null and it, or one of its two previous days holding rows,
-    changed in the pass before. Each later pass recomputes just those
-    candidate days, reading their two earlier days as context, and the
-    result is stable exactly when no candidate day changes.
-
-    The windows, sorts and shuffles of a pass thus shrink with the changes
-    (which fall off quickly) instead of covering every day that held a null
-    on every pass; a pass still scans the stored versions to pick its days,
-    a semi-join that adaptive execution broadcasts once the day set is
-    small. State is versioned: the first pass's rows of the days involved
-    are version 0, each pass stores the rows of the days it changed as a new
-    version, and a per-day table (one row per station and day) records each
-    day's latest version and null count. Every fold_every passes the latest
-    rows are folded into a new version 0 so plans stay small. Versions and
-    per-day tables are materialized with reliable checkpoints under
-    spark.checkpoint.dir, so lineage stays short and a lost executor costs
-    at most one pass.
-    """
-    from functools import reduce
-
-    from sensorq.sources.workspace import ensure_checkpoint_dir
+    A pass looks ahead only to the end of an hour. So passes are repeated as
+    long as some hour has a measure that is set in some rows and null in
+    others, which takes no more passes than an hour has rows. Every further
+    pass would only carry the last value before an outage one hour on; one
+    forward fill does that for outages of any length. It runs per station and
+    day, with the last earlier value of each measure as the day's first row.
 
+    Rows keep the places that they have in the series before the first pass,
+    whatever gets filled. Each pass ends in a reliable checkpoint under
+    spark.checkpoint.dir.
+    """
     ensure_checkpoint_dir(staged.sparkSession)
-    # Copies of one slot keep their places in all passes, whatever gets filled.
     place = F.row_number().over(day_window(keys, order))
-    staged = staged.withColumn(BUCKET, F.to_date("date_time")).withColumn("_place", place).drop(BUCKET)
-    order = ["date_time", "_place"]
-    columns = staged.columns
-    key_day = [*keys, BUCKET]
-
-    def one_pass(df):
-        return _tiered(df, measures, keys, order, provenance=False).select(*columns)
-
-    def nulls_by_day(df):
-        return df.groupBy(*key_day).agg(F.sum(_null_cells(measures)).alias("_nulls"))
-
-    def with_bucket(df):
-        return df.withColumn(BUCKET, F.to_date("date_time"))
-
-    full = one_pass(staged).checkpoint(eager=True)
-    placed = with_bucket(full.filter(F.col("date_time").isNotNull()))
-    w = Window.partitionBy(*keys).orderBy(BUCKET)
-    days = (
-        nulls_by_day(placed)
-        .select(
-            *key_day,
-            "_nulls",
-            F.lag(BUCKET, 1).over(w).alias("_p1"),
-            F.lag(BUCKET, 2).over(w).alias("_p2"),
-            F.lead(BUCKET, 1).over(w).alias("_n1"),
-            F.lead(BUCKET, 2).over(w).alias("_n2"),
-        )
-        .checkpoint(eager=True)
-    )
-
-    def spread(day_set, neighbours, hint=lambda df: df):
-        """The days of day_set plus the named neighbours of each, as (keys, day)."""
-        return (
-            days.join(hint(day_set), key_day, "left_semi")
-            .select(*keys, F.explode(F.array(BUCKET, *neighbours)).alias(BUCKET))
-            .filter(F.col(BUCKET).isNotNull())
-            .distinct()
-        )
-
-    open_days = days.filter(F.col("_nulls") > 0).select(*key_day)
-    work_days = spread(open_days, ["_p1", "_p2"]).checkpoint(eager=True)
-    versions = [placed.join(work_days, key_day, "left_semi").withColumn("_v", F.lit(0)).checkpoint(eager=True)]
-    state = (
-        days.join(work_days, key_day, "left_semi")
-        .select(*key_day, "_nulls", F.lit(0).alias("_v"))
-        .checkpoint(eager=True)
-    )
-
-    def latest(day_set=None, hint=lambda df: df):
-        """Rows of the latest version of each day (of day_set, if given)."""
-        if day_set is None:
-            parts, current = versions, state
-        else:
-            parts = [v.join(hint(day_set), key_day, "left_semi") for v in versions]
-            current = hint(state.join(hint(day_set), key_day, "left_semi"))
-        rows = reduce(lambda a, b: a.unionByName(b), parts)
-        return rows.join(current.select(*key_day, "_v"), [*key_day, "_v"], "inner")
-
-    candidates = open_days
-    passes = 1
+    rows = with_day(_placed(staged)).withColumn(PLACE, place).drop(BUCKET)
+    columns = rows.columns
+    uneven = any_of([F.count(m).between(1, F.count(F.lit(1)) - 1) for m in measures])
     while True:
-        # One count tells both whether anything can still change and whether
-        # this pass's day sets (candidates, their context of at most three
-        # times as many days, and the changed days) are proven small enough
-        # to broadcast instead of shuffling the stored rows against them.
-        bound = BROADCAST_MAX_ROWS // 3
-        n_candidates = candidates.limit(bound + 1).count()
-        if n_candidates == 0:
+        rows = _tiered(rows, measures, keys, ["date_time", PLACE], provenance=False).select(*columns).checkpoint()
+        hours = rows.groupBy(*keys, F.to_date("date_time"), F.hour("date_time"))
+        if hours.agg(uneven.alias("_uneven")).filter("_uneven").isEmpty():
             break
-        hint = F.broadcast if n_candidates <= bound else (lambda df: df)
-        context = spread(candidates, ["_p1", "_p2"], hint)
-        rows = latest(context, hint).select(*columns)
-        out = with_bucket(one_pass(rows)).join(hint(candidates), key_day, "left_semi").checkpoint(eager=True)
-        passes += 1
-        before = state.select(*key_day, F.col("_nulls").alias("_before"))
-        changed = (
-            nulls_by_day(out)
-            .join(before, key_day)
-            .filter(F.col("_nulls") < F.col("_before"))
-            .select(*key_day, "_nulls")
-            .checkpoint(eager=True)
-        )
-        if changed.limit(1).count() == 0:
-            break
-        versions.append(out.join(hint(changed), key_day, "left_semi").withColumn("_v", F.lit(passes)).checkpoint(eager=True))
-        state = (
-            state.join(hint(changed), key_day, "left_anti")
-            .unionByName(changed.withColumn("_v", F.lit(passes)))
-            .checkpoint(eager=True)
-        )
-        candidates = (
-            spread(changed, ["_n1", "_n2"], hint)
-            .join(state.filter(F.col("_nulls") > 0), key_day, "left_semi")
-            .checkpoint(eager=True)
-        )
-        if len(versions) > fold_every:
-            versions = [latest().withColumn("_v", F.lit(0)).checkpoint(eager=True)]
-            state = state.withColumn("_v", F.lit(0)).checkpoint(eager=True)
-    rest = with_bucket(full).join(work_days, key_day, "left_anti").drop(BUCKET)
-    return project_target(rest.unionByName(latest().select(*columns)))
+
+    days = with_day(rows)
+    last = [F.max_by(m, F.when(F.col(m).isNotNull(), F.col(PLACE))).alias(m) for m in measures]
+    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.groupBy(*keys, BUCKET).agg(*last).select(
+        *keys, BUCKET, F.lit(0).alias(PLACE), *[F.last(m, ignorenulls=True).over(earlier).alias(m) for m in measures]
+    )
+    so_far = day_window(keys, [PLACE]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = days.unionByName(carried, allowMissingColumns=True).withColumns(
+        {m: F.last(m, ignorenulls=True).over(so_far) for m in measures}
+    )
+    return project_target(filled.filter(F.col(PLACE) > 0).select(*staged.columns).unionByName(_unplaced(staged)))
 
 
 def imputed_share_daily(staged: DataFrame, measures=MEASURES, keys=("station_id",)) -> DataFrame:

@@ -72,34 +72,27 @@ def limit_breaches(
 
     Site rules replace the fleet default for their site and measure. Bounds
     are inclusive and a null bound is open; NaN always breaches and null
-    never does. The rule table is tiny and fixed in size, so it is joined by
-    broadcast behind a size check; the readings are never shuffled. Each
-    reading is unpivoted to its non-null measure cells inside the scan stage.
+    never does. The rules become one small row per site, joined by broadcast
+    behind a size check, and one value for the fleet, so the readings are
+    never shuffled, and only cells that breach their band become rows.
     """
     rules = resolved_rules(limits, measures)
-    site_rules = rules.filter(F.col("site_id").isNotNull()).select(
-        "site_id", "measure", *[F.col(c).alias(f"s_{c}") for c in ("rule_id", "low", "high")]
+    by_measure = F.map_from_entries(F.collect_list(F.struct("measure", F.struct("rule_id", "low", "high"))))
+    fleet = rules.filter(F.col("site_id").isNull()).agg(by_measure)
+    sites = rules.filter(F.col("site_id").isNotNull()).groupBy("site_id").agg(by_measure.alias("_site"))
+    readings = staged_with_site.select(*dict.fromkeys([*carry, "site_id", *measures]))
+    ruled = join_small(readings, sites, ["site_id"], "left").withColumn("_fleet", fleet.scalar())
+
+    def cell(m: str) -> Column:
+        rule = F.coalesce(F.col("_site")[m], F.col("_fleet")[m])
+        return F.struct(F.lit(m).alias("measure"), measure_value(m).alias("value"), rule.alias("rule"))
+
+    def breaches(c: Column) -> Column:
+        v, rule = c["value"], c["rule"]
+        outside = F.isnan(v) | F.coalesce(v < rule["low"], F.lit(False)) | F.coalesce(v > rule["high"], F.lit(False))
+        return v.isNotNull() & rule.isNotNull() & outside
+
+    broken = F.explode(F.filter(F.array(*[cell(m) for m in measures]), breaches)).alias("_c")
+    return ruled.select(*carry, broken).select(
+        *carry, "_c.measure", "_c.value", "_c.rule.low", "_c.rule.high", "_c.rule.rule_id"
     )
-    fleet_rules = rules.filter(F.col("site_id").isNull()).select(
-        "measure", *[F.col(c).alias(f"d_{c}") for c in ("rule_id", "low", "high")]
-    )
-    cells = F.explode(
-        F.array(*[F.struct(F.lit(m).alias("measure"), measure_value(m).alias("value")) for m in measures])
-    )
-    long = staged_with_site.select(*carry, cells.alias("_c")).select(*carry, "_c.*")
-    long = long.filter(F.col("value").isNotNull())
-    with_site = join_small(long, site_rules, ["site_id", "measure"], "left")
-    with_rules = join_small(with_site, fleet_rules, ["measure"], "left")
-    site_hit = F.col("s_rule_id").isNotNull()
-    pick = lambda c: F.when(site_hit, F.col(f"s_{c}")).otherwise(F.col(f"d_{c}"))
-    applied = with_rules.select(
-        *carry, "measure", "value", pick("low").alias("low"), pick("high").alias("high"),
-        pick("rule_id").alias("rule_id"),
-    ).filter(F.col("rule_id").isNotNull())
-    v, lo, hi = F.col("value"), F.col("low"), F.col("high")
-    breach = (
-        F.isnan(v)
-        | F.coalesce(v < lo, F.lit(False))
-        | F.coalesce(v > hi, F.lit(False))
-    )
-    return applied.filter(breach)

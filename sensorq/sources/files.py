@@ -79,9 +79,25 @@ def read_feed(spark: SparkSession, path: str, header: bool = False, schema=RAW)
     return _reader(spark, header).schema(schema).csv(path)
 
 
+def with_delivery(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rows of a landing folder with the delivery of each: file_name and landed_at.
+
+    A folder partitioned by these columns has them in its schema. Elsewhere
+    they are the landed file's own name and modification time.
+    """
+    own = {"file_name": "_metadata.file_name", "landed_at": "_metadata.file_modification_time"}
+    columns = [name for name in schema.fieldNames() if name not in own]
+    delivery = [F.col(name if name in schema.fieldNames() else file).alias(name) for name, file in own.items()]
+    return rows.select(*columns, *delivery)
+
+
 def split_batches(df: DataFrame, path: str, batch_col: str = "Iterator", header: bool = False) -> None:
-    """Write feed rows into one subfolder per batch number, in a single job."""
-    out = df.select(batch_col, *RAW_COLUMNS)
+    """Write feed rows into one subfolder per batch number, in a single job.
+
+    Rows are gathered by batch first, so the number of files follows the data
+    and not the number of tasks.
+    """
+    out = df.select(batch_col, *RAW_COLUMNS).hint("rebalance", F.col(batch_col))
     _writer(out, header).mode("overwrite").partitionBy(batch_col).csv(path)
 
 
