@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from sensorq.llm.words import WordScores, code_points, fold, labelled_sample
 
-BUCKETS = 1 << 17
+BUCKET_BITS = 17
+BUCKETS = 1 << BUCKET_BITS
 DIMENSIONS = 8
 GRAMS = (2, 3, 4)
 FOLDS, HELD_OUT = 4, 2
@@ -34,7 +35,7 @@ REPEATED = "\N{ANTICLOCKWISE OPEN CIRCLE ARROW}"
 
 def _bucket(numbers: np.ndarray, kind: int) -> np.ndarray:
     mixed = (numbers.astype(np.uint64) + np.uint64(kind)) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(47)).astype(np.int64) % BUCKETS
+    return (mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
 def subwords(words: list[str]):
@@ -44,7 +45,8 @@ def subwords(words: list[str]):
         width = codes.shape[1]
         whole = np.zeros(len(codes), np.uint64)
         for column in range(width):
-            whole = whole * np.uint64(1_000_003) + codes[:, column] * np.uint64(2)
+            longer = whole * np.uint64(1_000_003) + codes[:, column] * np.uint64(2)
+            whole = np.where(codes[:, column] > 0, longer, whole)  # words end before the matrix does
         numbers, there = [_bucket(whole, 1)[:, None]], [np.ones((len(codes), 1), bool)]
         for n in GRAMS:
             if width >= n:
@@ -143,7 +145,7 @@ def quality_score(text: F.Column, model: Model) -> F.Column:
 
     def score(texts: pa.Array) -> pa.Array:
         scores = _scores(evidence)
-        means = [scores.of(tokens_of(t.as_py())).mean() for t in texts]
+        means = [values.mean() for _, values in scores.of_each(tokens_of(t.as_py()) for t in texts)]
         return pa.array(1 / (1 + np.exp(-np.clip(np.array(means) + intercept, -30, 30))), pa.float64())
 
     return F.arrow_udf(score, "double")(text)

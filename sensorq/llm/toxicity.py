@@ -127,9 +127,8 @@ def _machine(insults: dict[str, int], clean: dict[str, int], landmarks: list[str
     return table, float(weights[-1])
 
 
-def pooled(words: list[str], scores: WordScores) -> list[float]:
+def pooled(words: list[str], values: np.ndarray) -> list[float]:
     """How many different words of a document pass each level of LEVELS, and what share of it passes."""
-    values = scores.of(words)
     passing = values > LEVELS[0]
     if not passing.any():
         return [0.0] * (2 * len(LEVELS))
@@ -171,7 +170,7 @@ def fitted(sample: list[tuple[str, int]]) -> Model:
         own = word_scores(insults, table, intercept)
         insults = [w for w, s in zip(insults, own, strict=True) if s > -0.5] or insults
     scores = WordScores(lambda words: word_scores(words, table, intercept))
-    features = np.array([pooled(words, scores) for words in compress(texts, ~learning)])
+    features = np.array([pooled(*scored) for scored in scores.of_each(compress(texts, ~learning))])
     return Model(table, intercept, logistic(features, labels[~learning]))
 
 
@@ -193,7 +192,7 @@ def toxicity_score(text: F.Column, model: Model) -> F.Column:
 
     def score(texts: pa.Array) -> pa.Array:
         scores = _scores(table, intercept)
-        rows = np.array([pooled(words_of(t.as_py()), scores) for t in texts]).reshape(-1, 2 * len(LEVELS))
+        rows = np.array([pooled(*scored) for scored in scores.of_each(words_of(t.as_py()) for t in texts)]).reshape(-1, 2 * len(LEVELS))
         return pa.array(1 / (1 + np.exp(-np.clip(rows @ pooling[:-1] + pooling[-1], -30, 30))), pa.float64())
 
     return F.arrow_udf(score, "double")(text)

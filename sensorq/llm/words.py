@@ -1,11 +1,15 @@
 """Scoring texts word by word: code point matrices, remembered scores, samples."""
 
+from collections.abc import Iterable, Iterator
+from itertools import chain, repeat
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KNOWN_WORDS = 500_000
-WIDTHS = (16, 64, 512)
+TOGETHER = 200_000
+WIDTHS = (5, 7, 9, 11, 13, 16, 24, 64, 512)
 
 
 def code_points(words: list[str]):
@@ -21,7 +25,11 @@ def code_points(words: list[str]):
 
 
 class WordScores:
-    """Scores of words by a function of a list of them, remembered up to KNOWN_WORDS."""
+    """Scores of words by a function of a list of them, remembered up to KNOWN_WORDS.
+
+    The function works on arrays, so new words are scored together: those of as
+    many documents as hold TOGETHER words.
+    """
 
     def __init__(self, score):
         self.score = score
@@ -30,9 +38,30 @@ class WordScores:
     def of(self, words: list[str]) -> np.ndarray:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        if new := list(set(words).difference(self.known)):
+        values = np.fromiter(map(self.known.get, words, repeat(np.nan)), np.float64, len(words))
+        unknown = np.flatnonzero(np.isnan(values)).tolist()
+        if unknown:
+            new = list({words[i] for i in unknown})
             self.known.update(zip(new, self.score(new).tolist(), strict=True))
-        return np.fromiter(map(self.known.__getitem__, words), np.float64, len(words))
+            values[unknown] = [self.known[words[i]] for i in unknown]
+        return values
+
+    def of_each(self, documents: Iterable[list[str]]) -> Iterator[tuple[list[str], np.ndarray]]:
+        """Yield the words of each document with their scores."""
+        waiting, count = [], 0
+        for words in documents:
+            waiting.append(words)
+            count += len(words)
+            if count >= TOGETHER:
+                yield from self._split(waiting)
+                waiting, count = [], 0
+        yield from self._split(waiting)
+
+    def _split(self, documents: list[list[str]]) -> Iterator[tuple[list[str], np.ndarray]]:
+        values = self.of(list(chain.from_iterable(documents)))
+        ends = np.cumsum([len(words) for words in documents], dtype=np.int64)
+        for words, end in zip(documents, ends.tolist(), strict=True):
+            yield words, values[end - len(words) : end]
 
 
 def fold(doc_id, folds: int) -> F.Column:

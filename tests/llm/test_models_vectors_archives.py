@@ -4,8 +4,9 @@ import os
 import numpy as np
 import pytest
 
-from sensorq.llm import jobs, neighbours, pivots, warc
+from sensorq.llm import jobs, neighbours, pivots, quality, warc
 from sensorq.llm.tables import stored
+from sensorq.llm.words import WordScores
 
 VECTORS = "vec_id long, embedding array<float>, label int"
 
@@ -91,6 +92,18 @@ def test_held_out_accuracy(spark, data_root, job, label, least):
     assert np.mean([r.predicted == r[label] for r in scored]) > least
 
 
+def test_a_word_scores_alike_beside_any_other_words():
+    weights = np.random.default_rng(3).normal(size=quality.BUCKETS).astype(np.float32)
+    words = ["a", "é", "word", "longer-word", "x" * 40, "y" * 700, "", "word"]
+    alone = [quality.word_evidence([word], weights)[0] for word in words]
+    scores = WordScores(lambda new: quality.word_evidence(new, weights))
+    assert scores.of(words) == pytest.approx(alone, abs=1e-5)
+    documents = [words[:3], [], words[3:]]
+    found = list(scores.of_each(documents))
+    assert [own for own, _ in found] == documents
+    assert np.concatenate([values for _, values in found]) == pytest.approx(alone, abs=1e-5)
+
+
 def test_empty_vectors_and_pages(spark):
     empty = spark.createDataFrame([], VECTORS)
     assert neighbours.nearest(empty).count() == 0 and pivots.near_duplicates(empty).count() == 0
