@@ -126,11 +126,11 @@ def stale_stations(staged: DataFrame, stations: DataFrame, hours: float = 24.0)
     """Stations whose last event time lags the fleet's last by more than `hours`.
 
     The per-station maxima are one small row per station; the fleet maximum is
-    a single scalar aggregate over them.
+    a scalar subquery over them, so nothing runs before the result is asked for.
     """
     last = staged.groupBy("station_id").agg(F.max("date_time").alias("last_time"))
-    fleet_last = last.agg(F.max("last_time")).first()[0]
-    behind = (F.unix_micros(F.lit(fleet_last).cast("timestamp")) - F.unix_micros("last_time")) / 3_600_000_000.0
+    fleet_last = last.agg(F.max("last_time")).scalar()
+    behind = (F.unix_micros(fleet_last) - F.unix_micros("last_time")) / 3_600_000_000.0
     late = last.select("station_id", "last_time", behind.alias("hours_behind")).filter(
         F.col("last_time").isNull() | (F.col("hours_behind") > F.lit(hours))
     )

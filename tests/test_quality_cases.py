@@ -114,3 +114,59 @@ def test_run_detection_scans_input_once(spark, data_root):
             assert len(re.findall("FileScan parquet", plan)) == 1, job.__name__
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_stale_stations_lag_the_fleet_or_have_no_time(spark):
+    df = staged_frame(
+        spark,
+        [
+            {"station_id": 1, "date_time": "2024-01-05 00:00"},
+            {"station_id": 2, "date_time": "2024-01-04 00:00"},  # exactly 24 hours: not stale
+            {"station_id": 3, "date_time": "2024-01-01 00:00"},
+            {"station_id": 3, "date_time": "2024-01-03 12:00"},
+            {"station_id": 4, "date_time": None},
+        ],
+    )
+    stations = spark.createDataFrame([(1, "A"), (3, "C")], "station_id long, station_code string")
+    got = sorted(tuple(r) for r in qa.stale_stations(df, stations).collect())
+    assert got == [(3, "C", D(2024, 1, 3, 12), 36.0), (4, None, None, None)]
+    assert qa.stale_stations(df.limit(0), stations).count() == 0
+
+
+def test_latest_reading_prefers_the_later_landing_of_a_slot(spark):
+    df = staged_frame(
+        spark,
+        [
+            {"date_time": "2024-01-01 00:15", "landed_at": D(2024, 1, 3), "Tambient": 2.0},
+            {"date_time": "2024-01-01 00:15", "landed_at": D(2024, 1, 2), "Tambient": 1.0},
+            {"date_time": "2024-01-01 00:00", "landed_at": D(2024, 1, 9), "Tambient": 3.0},
+            {"date_time": None, "landed_at": D(2024, 1, 9), "Tambient": 4.0},
+            {"station_id": 2, "date_time": "2024-01-01 00:00", "Tambient": None},
+        ],
+    )
+    assert sorted((r.station_id, r.Tambient) for r in qa.latest_reading(df).collect()) == [(1, 2.0), (2, None)]
+
+
+def test_utc_event_time_crosses_days_and_keeps_unknown_sites(spark):
+    df = staged_frame(
+        spark,
+        [{"station_id": i, "date_time": "2024-01-01 01:00"} for i in (1, 2, 3)] + [{"station_id": 1, "date_time": None}],
+    ).selectExpr("*", "station_id AS site_id")
+    sites = spark.createDataFrame([(1, "+05:30"), (2, "-03:00")], "site_id long, utc_offset string")
+    got = {(r.site_id, r.date_time is None): r.date_time_utc for r in qa.utc_event_time(df, sites).collect()}
+    assert got == {
+        (1, False): D(2023, 12, 31, 19, 30),
+        (2, False): D(2024, 1, 1, 4),
+        (3, False): None,
+        (1, True): None,
+    }
+
+
+def test_stuck_runs_need_four_slots_and_real_values(spark):
+    nan = float("nan")
+    slots = [f"2024-01-01 {m // 60:02}:{m % 60:02}" for m in range(0, 180, 15)]
+    values = [1.0, 7.0, 7.0, 7.0, 7.0, 2.0, 2.0, 2.0, nan, nan, nan, nan]
+    df = staged_frame(spark, [{"date_time": t, "Tambient": v} for t, v in zip(slots, values, strict=True)])
+    runs = qa.stuck_sensor_runs(df, measures=("Tambient",)).collect()
+    assert [(r.station_id, r.measure) for r in runs] == [(1, "Tambient")]
+    assert {D(2024, 1, 1, 0, 15), D(2024, 1, 1, 1, 0)} <= set(runs[0])
