@@ -2,9 +2,10 @@
 
 A vector is described by its nearest reference points (pivots), in order. Near
 duplicates see the pivots almost alike, so an inverted list for each pivot holds
-the vectors that have it among their nearest, and two vectors of a list are a
-candidate pair if they share enough pivots. Each pair is checked only in the
-list of its lowest shared pivot, by exact cosine.
+the vectors that have it among their nearest, and the vectors of a list are
+compared by exact cosine. A pair counts only in the list of its lowest shared
+pivot. No two pivots lie close together: a large group of near copies would
+otherwise hold many of them, and its members would scatter over their lists.
 
 Equal vectors are one entry with a count. Long lists are compared in cells of
 bounded size, and a cell reports for each vector its number of links and one
@@ -23,14 +24,31 @@ from sensorq.llm.vectors import matrix, sampled, usable
 
 MOST_PIVOTS = 2048
 NEAREST = 6
-SHARED = 2
+CLOSE_PIVOTS = 0.9
 CELL_ROWS = 4096
 LINKS = "vector long, links long, other long"
 
 
-def permutations(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
-    """Numbers of each unit vector's nearest pivots, nearest first."""
-    return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :count].astype(np.int32)
+def spread(pivots: np.ndarray) -> np.ndarray:
+    """The unit vectors without those close to an earlier one that stays."""
+    close, kept = pivots @ pivots.T > CLOSE_PIVOTS, []
+    for number in range(len(pivots)):
+        if not close[number, kept].any():
+            kept.append(number)
+    return pivots[kept]
+
+
+def permutations(vectors: np.ndarray, pivots: np.ndarray, count: int, least: float) -> np.ndarray:
+    """Numbers of each unit vector's nearest pivots, nearest first; -1 for lists it can stay out of.
+
+    Those are the pivots that no vector with a cosine of at least `least` to
+    this one has as its nearest: it is too far from the plane halfway to them.
+    """
+    scores = vectors @ pivots.T
+    near = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+    behind = scores.max(axis=1, keepdims=True) - np.take_along_axis(scores, near, axis=1)
+    apart = np.linalg.norm(pivots[near] - pivots[near[:, :1]], axis=2)
+    return np.where(behind <= np.sqrt(2 - 2 * least) * apart + 1e-9, near, -1).astype(np.int32)
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -43,16 +61,13 @@ def list_links(near: np.ndarray, pivot: int, vectors: np.ndarray, counts: np.nda
     sets, links = LocalSets(len(vectors)), np.zeros(len(vectors), np.int64)
     low = parts == parts.min()
     left, right = np.flatnonzero(low), np.flatnonzero(low if low.all() else ~low)
+    lower = [column for column in np.where(near < pivot, near, -1).T if (column >= 0).any()]
     for start in range(0, len(left), 512):
         rows = left[start : start + 512]
-        shared = np.zeros((len(rows), len(right)), np.int8)
-        lowest = np.full(shared.shape, np.iinfo(np.int32).max, np.int32)
-        for i in range(near.shape[1]):
-            for j in range(near.shape[1]):
-                same = near[rows, i][:, None] == near[right, j][None, :]
-                shared += same
-                lowest = np.where(same, np.minimum(lowest, near[rows, i][:, None]), lowest)
-        linked = (shared >= SHARED) & (lowest == pivot) & (vectors[rows] @ vectors[right].T >= least)
+        linked = vectors[rows] @ vectors[right].T >= least
+        for one in lower:
+            for other in lower:
+                linked &= (one[rows][:, None] != other[right][None, :]) | (one[rows] < 0)[:, None]
         linked &= rows[:, None] != right[None, :]
         links[rows] += linked @ counts[right]
         if not low.all():
@@ -67,14 +82,14 @@ def vector_links(entries: DataFrame, least: float) -> DataFrame:
     count = entries.count()
     if not count:
         return entries.sparkSession.createDataFrame([], LINKS)
-    pivots = unit(sampled(entries, "embedding", "vector", min(MOST_PIVOTS, max(16, int(count**0.5)))))
+    pivots = spread(unit(sampled(entries, "embedding", "vector", min(MOST_PIVOTS, max(16, int(count**0.5))))))
     nearest = min(NEAREST, len(pivots))
 
     def described(embeddings: pa.Array) -> pa.Array:
-        return pa.array(permutations(unit(matrix(embeddings)), pivots, nearest).tolist(), pa.list_(pa.int32()))
+        return pa.array(permutations(unit(matrix(embeddings)), pivots, nearest, least).tolist(), pa.list_(pa.int32()))
 
     near = entries.withColumn("near", F.arrow_udf(described, "array<int>")("embedding"))
-    lists = near.withColumn("pivot", F.explode("near")).withColumn("list", F.xxhash64("label", "pivot"))
+    lists = near.withColumn("pivot", F.explode("near")).where("pivot >= 0").withColumn("list", F.xxhash64("label", "pivot"))
     cells = comparison_cells(stored(lists, "pivot-lists"), "list", "vector", CELL_ROWS)
 
     def compare(rows: pa.Table) -> pa.Table:

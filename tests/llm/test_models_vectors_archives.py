@@ -2,6 +2,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sensorq.llm import jobs, neighbours, pivots, quality, warc
@@ -60,6 +61,18 @@ def test_vector_links_match_brute_force(spark, monkeypatch, cell):
     assert {got[300 + i].component_id for i in range(30)} == {0} and got[2001].kept
 
 
+def test_a_large_group_of_near_copies_keeps_its_links(spark):
+    random_ = np.random.default_rng(3)
+    rows = random_.normal(size=(45_000, 32))
+    rows[::3] = rows[0] + random_.normal(size=(15_000, 32)) * 0.1
+    table = pa.table({"vec_id": np.arange(len(rows)), "embedding": list(rows.astype(np.float32)), "label": np.zeros(len(rows), np.int32)})
+    got = pivots.near_duplicates(spark.createDataFrame(table)).where("vec_id % 300 = 0").orderBy("vec_id").collect()
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    want = (unit[::300] @ unit.T >= 0.98).sum(axis=1) - 1
+    assert want.mean() > 5_000
+    assert sum(r.n_links for r in got) >= 0.99 * want.sum()
+
+
 def test_archives_return_every_page(spark):
     big = "<p>é" + "x" * 1200
     pages = [(1, "http://a.example/x", big), (2, "http://b.a.example/y?z=1", big), (3, None, big), (4, "not a url [", None)]
