@@ -23,6 +23,14 @@ from sensorq.plans.joins import join_small
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 
+#: A key runs to its END line. Without one it runs as far as long pieces of base64 follow, with a last
+#: piece of any length; line breaks may be escaped, quoted or indented. Possessive, for long keys.
+KEY_HEAD = "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+TO_KEY_END = r"(?:(?!-----)[\s\S])*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+CIPHER_LINES = r"(?:\s*+(?:Proc-Type|DEK-Info):[^\r\n]*+)*+"
+BETWEEN, BASE64 = r"""[\s"',>#*|+]*+""", r"[A-Za-z0-9+/=\\]"
+KEY_PIECES = rf"(?:(?:{BETWEEN}{BASE64}{{20,}}+)++(?:{BETWEEN}{BASE64}++)?+|{BETWEEN}{BASE64}++(?=\s*$))?+"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -41,7 +49,7 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    Rule("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", f"{KEY_HEAD}(?:{TO_KEY_END}|{CIPHER_LINES}{KEY_PIECES})"),
     Rule("code_host", "gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", "xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
