@@ -12,13 +12,15 @@ first `window` bytes. The parse settles most of that: a phrase whose trigger
 is unique repeats nowhere, and one that occurs twice repeats as a whole. What is
 left are dictionary phrases that share a trigger but differ. For them alone,
 suffixes are compared, each distinct phrase once, through fingerprints of
-their first `window` bytes.
+their first `window` bytes. Phrases of one trigger are compared together, unless
+they are very many: then Spark counts their fingerprints.
 
 All steps are joins and combining aggregates of small rows, so a passage in a
 third of all documents gathers nowhere. Null texts are empty.
 """
 
 import hashlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorq.llm.tables import dropped, stored
+from sensorq.plans.joins import join_small
 
 WINDOW = 200
 GRAM = 48
@@ -34,8 +37,8 @@ TRIGGER_PHRASES = 10_000
 CHUNK = 1 << 17
 MIX = np.uint64(0xD6E8FEB86659FD93)
 BASE = 0x9E3779B97F4A7C15
-SUFFIXES = {"trigger": "long", "part": "int", "doc": "long", "open": "boolean", "at": "array<int>", "marks": "array<long>"}
-SUFFIX_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.list_(pa.int32()), pa.list_(pa.int64()))
+SUFFIXES = {"trigger": "long", "doc": "long", "open": "boolean", "at": "array<int>", "marks": "array<long>"}
+SUFFIX_TYPES = (pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int32()), pa.list_(pa.int64()))
 #: Low bits of a hash make room for its place, so that the lowest one names it.
 PLACE = np.uint64((1 << 18) - 1)
 
@@ -111,12 +114,10 @@ def _parsed(docs: DataFrame, window: int, gram: int) -> DataFrame:
 def _suffixes(docs: DataFrame, dictionary: DataFrame, window: int) -> DataFrame:
     """Fingerprints of the windows of dictionary phrases, read from the text where each was first seen.
 
-    One row holds those of one phrase. A trigger with very many phrases is
-    dealt into parts by fingerprint, so that equal ones still meet.
+    One row holds those of one phrase.
     """
-    parts = dictionary.groupBy("trigger").agg(F.ceil(F.count("*") / TRIGGER_PHRASES).cast("int").alias("parts"))
-    entry = F.struct("first", "last", "trigger", "open", "parts")
-    wanted = dictionary.join(parts, "trigger").select("seen.*", "trigger", "parts", (F.col("times") == 1).alias("open"))
+    entry = F.struct("first", "last", "trigger", "open")
+    wanted = dictionary.select("seen.*", "trigger", (F.col("times") == 1).alias("open"))
     wanted = wanted.groupBy("doc").agg(F.collect_set(entry).alias("entries"))
 
     def marks(batches):
@@ -127,10 +128,7 @@ def _suffixes(docs: DataFrame, dictionary: DataFrame, window: int) -> DataFrame:
                 for e in entries:
                     own = suffix_marks(data, e["first"], e["last"], window)
                     at = np.arange(e["first"], e["last"] + 1, dtype=np.int32)
-                    dealt = own % np.uint64(e["parts"])
-                    for part in np.unique(dealt).tolist():
-                        mine = dealt == part
-                        found.append((e["trigger"], part, doc, e["open"], at[mine], own[mine].view(np.int64)))
+                    found.append((e["trigger"], doc, e["open"], at, own.view(np.int64)))
             if found:
                 columns = [pa.array(c, k) for c, k in zip(zip(*found, strict=True), SUFFIX_TYPES, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, list(SUFFIXES))
@@ -155,13 +153,13 @@ def _matches(rows: pa.Table) -> pa.RecordBatch:
 
 
 def _matched(batches):
-    """Matches of sorted suffix rows; phrases that share a trigger and part are compared together."""
+    """Matches of sorted suffix rows; phrases that share a trigger are compared together."""
     held = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
         rows = rows if held is None else pa.concat_tables([held, rows])
-        trigger, part = rows["trigger"].to_numpy(), rows["part"].to_numpy()
-        done = int(np.argmax((trigger == trigger[-1]) & (part == part[-1]))) if len(rows) else 0
+        trigger = rows["trigger"].to_numpy()
+        done = int(np.argmax(trigger == trigger[-1])) if len(rows) else 0
         if done:
             yield _matches(rows.slice(0, done))
         held = rows.slice(done)
@@ -169,6 +167,15 @@ def _matched(batches):
         yield _matches(held)
 
 
+def _counted(suffixes: DataFrame) -> DataFrame:
+    """The same matches, window by window, for triggers with more phrases than one task should hold."""
+    windows = suffixes.select("trigger", "doc", "open", F.explode(F.arrays_zip("at", "marks")).alias("window"))
+    windows = stored(windows.select("trigger", "doc", "open", "window.at", F.col("window.marks").alias("mark")), "frequent-windows")
+    repeated = windows.groupBy("trigger", "mark").count().where("count > 1").select("trigger", "mark")
+    found = join_small(windows.where("open"), stored(repeated, "frequent-marks"), ["trigger", "mark"], "inner")
+    return found.select("doc", F.col("at").alias("first"), F.col("at").alias("last"))
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
     """Rows (doc, first, last): windows first..last of a document's bytes also start elsewhere.
 
@@ -183,11 +190,16 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) ->
     varied = shared.where("varied")
     seen = F.min(F.struct("doc", "first", "last")).alias("seen")
     dictionary = stored(varied.groupBy("trigger", "phrase").agg(F.count("*").alias("times"), seen), "dictionary")
-    suffixes = _suffixes(docs, dictionary, window).repartition("trigger", "part").sortWithinPartitions("trigger", "part")
+    frequent = dictionary.groupBy("trigger").count().where(F.col("count") > TRIGGER_PHRASES).select("trigger")
+    frequent = stored(frequent, "frequent-triggers")
+    few = dictionary.join(frequent, "trigger", "left_anti")
+    suffixes = _suffixes(docs, few, window).repartition("trigger").sortWithinPartitions("trigger")
     matched = stored(suffixes.mapInArrow(_matched, "doc long, first int, last int"), "matched-suffixes")
     whole = varied.join(dictionary.where("times > 1").select("trigger", "phrase"), ["trigger", "phrase"])
     ranges = [rows.select("doc", "first", "last") for rows in (shared.where("NOT varied"), whole, matched)]
-    return ranges[0].union(ranges[1]).union(ranges[2])
+    if not frequent.isEmpty():
+        ranges.append(_counted(_suffixes(docs, dictionary.join(frequent, "trigger", "left_semi"), window)))
+    return reduce(DataFrame.union, ranges)
 
 
 def without_ranges(data: np.ndarray, first: np.ndarray, last: np.ndarray, window: int) -> tuple[bytes, int]:
