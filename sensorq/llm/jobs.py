@@ -2,7 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorq.llm import bpe, mixing, neighbours, pivots, quality, repeats, secrets, simhash, toxicity, warc
+from sensorq.llm import (
+    bpe,
+    collocations,
+    contamination,
+    mixing,
+    neighbours,
+    pivots,
+    quality,
+    ranking,
+    repeats,
+    secrets,
+    simhash,
+    toxicity,
+    warc,
+)
 from sensorq.llm.tables import columns_of
 
 
@@ -57,3 +71,20 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding by inner product."""
     return neighbours.nearest(columns_of(spark, root, "embeddings", "vec_id", "embedding"))
+
+
+def rank_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 best documents for every benchmark item by their terms."""
+    docs = columns_of(spark, root, "documents", "doc_id", "text")
+    return ranking.ranked(docs, columns_of(spark, root, "benchmark", "item_id", "text"))
+
+
+def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(columns_of(spark, root, "documents", "lang", "text"))
+
+
+def find_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that stand in passages of benchmark items."""
+    docs = columns_of(spark, root, "documents", "doc_id", "text")
+    return contamination.contamination_report(docs, columns_of(spark, root, "benchmark", "item_id", "text"))
