@@ -34,11 +34,13 @@ LEAST = 30
 #: A phrase is part of a longer one if that has this share of its occurrences, in percent.
 INSIDE = 80
 REPORTED = 2000
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 2_000_000
+#: Frequent phrases (24 bytes each) that are broadcast to the occurrences; more are joined by a shuffle.
+BROADCAST_PHRASES = 1_000_000
+FLAT_ROWS = 50_000
 #: A byte that UTF-8 never holds marks the ends of pieces.
 END = b"\xff"
 PIECES = bytes(255 if c in b".,;:!?\n\v\f\r" else 32 if c in b"\t " else c + 32 if 65 <= c <= 90 else c for c in range(256))
-BLOCK = "block long, lang string, n_words long, places binary"
 
 
 def marked_words(text: bytes | None) -> list[bytes]:
@@ -60,110 +62,117 @@ class _Block:
         self.texts.append(np.fromiter(map(self.number.__getitem__, words), np.int32, len(words)))
         return len(words)
 
-    def row(self, block: int, lang: str) -> dict:
-        places = np.concatenate(self.texts)
-        counts = np.bincount(places, minlength=len(self.number))[1:]
-        words = [word.decode() for word in list(self.number)[1:]]
-        groups = [{"code": code, "n": n, "word": word} for code, (n, word) in enumerate(zip(counts.tolist(), words, strict=True), 1)]
-        return {"block": block, "lang": lang, "n_words": int(counts.sum()), "places": places.tobytes(), "groups": groups}
+    def row(self, block: int, lang: str) -> pa.RecordBatch:
+        words = pa.array(list(self.number)[1:], pa.binary()).cast(pa.string())
+        columns = [pa.array([block]), pa.array([lang]), pa.array([np.concatenate(self.texts).tobytes()])]
+        return pa.RecordBatch.from_arrays([*columns, _one_list(words)], ["block", "lang", "places", "words"])
 
 
-def _arrow_schema(keys: dict) -> pa.Schema:
-    group = pa.struct([("code", pa.int32()), ("n", pa.int64()), *keys.items()])
-    fields = [("block", pa.int64()), ("lang", pa.string()), ("n_words", pa.int64()), ("places", pa.binary())]
-    return pa.schema([*fields, ("groups", pa.list_(group))])
+def _one_list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
 def occurrences(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The occurrence relation of single words: blocks with the word groups in each."""
-    schema = _arrow_schema({"word": pa.string()})
+    """The occurrence relation of single words: blocks of places, which hold numbers of the block's words."""
 
     def read(batches):
-        number = (TaskContext.get().partitionId()) << 32
-        held, size = defaultdict(_Block), 0
-
-        def rows():
-            for place, (lang, block) in enumerate(held.items()):
-                yield pa.RecordBatch.from_pylist([block.row(number + place, lang)], schema)
-
+        number, held, size = TaskContext.get().partitionId() << 32, defaultdict(_Block), 0
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
                 size += held[lang].add(text.as_py())
                 if size >= block_words:
-                    yield from rows()
-                    number += len(held)
+                    yield from (block.row(number + i, name) for i, (name, block) in enumerate(held.items()))
+                    number, size = number + len(held), 0
                     held.clear()
-                    size = 0
-        yield from rows()
+        yield from (block.row(number + i, name) for i, (name, block) in enumerate(held.items()))
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(read, f"{BLOCK}, groups array<struct<code: int, n: bigint, word: string>>")
+    return texts.mapInArrow(read, "block long, lang string, places binary, words array<string>")
+
+
+def _places(row) -> np.ndarray:
+    return np.frombuffer(row["places"].as_buffer(), np.int32)
 
 
-def _extended(places: np.ndarray, codes: np.ndarray, ids: np.ndarray):
-    """Join kept groups at neighbouring places: new places, and (left id, right id, count) of each new group."""
-    slot = np.full(int(places.max(initial=0)) + 1, -1, np.int64)
-    slot[codes] = np.arange(len(codes))
-    at = slot[places]
-    both = np.flatnonzero((at[:-1] >= 0) & (at[1:] >= 0))
-    pairs, which, counts = np.unique(at[both] * len(codes) + at[both + 1], return_inverse=True, return_counts=True)
+def _word_groups(row):
+    """The words of a block and how often each occurs."""
+    return _places(row), [row["words"].values], np.bincount(_places(row), minlength=len(row["words"]) + 1)[1:]
+
+
+def _pair_groups(row):
+    """A block joined with itself on neighbouring places: the new places, and both ids and the count of each pair."""
+    places, ids = _places(row), row["ids"].values.to_numpy()
+    both = np.flatnonzero((places[:-1] > 0) & (places[1:] > 0))
+    width = len(ids) + 1
+    pairs, which, counts = np.unique(places[both].astype(np.int64) * width + places[both + 1], return_inverse=True, return_counts=True)
     longer = np.zeros(len(places), np.int32)
     longer[both] = which + 1
-    size = max(len(codes), 1)
-    return longer, ids[pairs // size], ids[pairs % size], counts
+    return longer, [pa.array(ids[pairs // width - 1]), pa.array(ids[pairs % width - 1])], counts
 
 
-def _longer(blocks: DataFrame, kept: DataFrame) -> DataFrame:
-    """The occurrence relation of phrases one word longer, from the groups kept in each block."""
-    schema = _arrow_schema({"left": pa.int64(), "right": pa.int64()})
-    kinds = [schema.field("groups").type.value_type.field(i).type for i in range(4)]
+def _rows(batches):
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {name: batch[name][i] for name in batch.schema.names}
 
-    def extend(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                groups = batch["kept"][i].values
-                codes, ids = (groups.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-                places = np.frombuffer(batch["places"][i].as_buffer(), np.int32)
-                longer, left, right, counts = _extended(places, codes, ids)
-                columns = [pa.array(c, k) for c, k in zip((np.arange(1, len(left) + 1), counts, left, right), kinds, strict=True)]
-                found = pa.StructArray.from_arrays(columns, ["code", "n", "left", "right"])
-                arrays = [batch[c].slice(i, 1) for c in ("block", "lang", "n_words")]
-                arrays += [pa.array([longer.tobytes()], pa.binary()), pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), found)]
-                yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
-    of_block = kept.groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("kept"))
-    joined = blocks.select("block", "lang", "n_words", "places").join(of_block, "block")
-    return joined.mapInArrow(extend, f"{BLOCK}, groups array<struct<code: int, n: bigint, left: bigint, right: bigint>>")
+def _groups(blocks: DataFrame, grouped, keys: dict) -> DataFrame:
+    """One row per block and different phrase in it: block, code (its number there), n and the phrase's keys."""
+
+    def count(batches):
+        for row in _rows(batches):
+            _, columns, counts = grouped(row)
+            size = len(counts)
+            columns = [pa.array(np.arange(1, size + 1, dtype=np.int32)), pa.array(counts), *columns]
+            owner = [pa.repeat(row[name], size) for name in ("block", "lang")]
+            yield from pa.table([*owner, *columns], ["block", "lang", "code", "n", *keys]).to_batches(FLAT_ROWS)
+
+    kinds = ", ".join(f"{name} {kind}" for name, kind in keys.items())
+    return blocks.mapInArrow(count, f"block long, lang string, code int, n long, {kinds}")
 
 
-def _groups(blocks: DataFrame) -> DataFrame:
-    return blocks.select("block", "lang", F.explode("groups").alias("group")).select("block", "lang", "group.*")
+def _kept(blocks: DataFrame, grouped, kept: DataFrame) -> DataFrame:
+    """The occurrence relation of the phrases kept: places hold numbers into ids, or 0."""
+
+    def keep(batches):
+        for row in _rows(batches):
+            places, _, counts = grouped(row)
+            codes, ids = (row["kept"].values.field(i) for i in range(2))
+            slot = np.zeros(len(counts) + 1, np.int32)
+            slot[codes.to_numpy()] = np.arange(1, len(codes) + 1)
+            columns = [pa.array([row[name].as_py()]) for name in ("block", "lang")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array([slot[places].tobytes()]), _one_list(ids)], ["block", "lang", "places", "ids"])
+
+    of_block = kept.groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("kept"))
+    return blocks.join(of_block, "block").mapInArrow(keep, "block long, lang string, places binary, ids array<bigint>")
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, block_words: int = BLOCK_WORDS):
-    """(phrases, words): all phrases of 1 to longest words that occur `least` times, and the words of each language.
+    """(phrases of 1, 2, ... words that occur `least` times, words of each language).
 
-    phrases has lang, words (array), f, and for every place to cut a phrase
-    heads, the occurrences of its first 1, 2, ... words, and tails, those of
-    its last 1, 2, ... words.
+    Phrases have lang, words (array), f, and for every place to cut them heads,
+    the occurrences of their first 1, 2, ... words, and tails, those of their
+    last 1, 2, ... words.
     """
     blocks = stored(occurrences(docs, block_words), "occurrences")
-    n_words = blocks.groupBy("lang").agg(F.sum("n_words").alias("n"))
+    grouped, keys = _word_groups, {"word": "string"}
+    counted = stored(_groups(blocks, grouped, keys).groupBy("lang", "word").agg(F.sum("n").alias("f")), "words")
+    n_words = counted.groupBy("lang").agg(F.sum("f").alias("n"))
     none = F.array().cast("array<bigint>")
-    counted = _groups(blocks).groupBy("lang", "word").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
-    frequent = counted.select("lang", F.array("word").alias("words"), "f", none.alias("heads"), none.alias("tails"), "word")
-    keys, phrases = ["lang", "word"], []
-    n_words = stored(n_words, "language-words")
-    for length in range(1, longest + 1):
-        frequent = stored(frequent.withColumn("id", F.monotonically_increasing_id()), f"phrases-{length}")
+    frequent = counted.where(F.col("f") >= least).select("lang", F.array("word").alias("words"), "f", none.alias("heads"), none.alias("tails"), "word")
+    phrases = []
+    while True:
+        frequent = stored(frequent.withColumn("id", F.monotonically_increasing_id()), "frequent-phrases")
         phrases.append(frequent.select("lang", "words", "f", "heads", "tails"))
-        if length == longest:
-            break
-        kept = join_small(_groups(blocks), frequent.select(*keys, "id"), keys, "inner").select("block", "code", "id")
-        longer = stored(_longer(blocks, kept), f"occurrences-{length + 1}")
+        if len(phrases) == longest:
+            dropped(blocks)
+            return phrases, n_words
+        on = ["lang", *keys]
+        kept = join_small(_groups(blocks, grouped, keys), frequent.select(*on, "id"), on, "inner", BROADCAST_PHRASES)
+        longer = stored(_kept(blocks, grouped, kept.select("block", "code", "id")), "occurrences")
         dropped(blocks)
-        blocks, keys = longer, ["left", "right"]
-        counted = _groups(blocks).groupBy(*keys).agg(F.sum("n").alias("f")).where(F.col("f") >= least)
+        blocks, grouped, keys = longer, _pair_groups, {"left": "long", "right": "long"}
+        counted = _groups(blocks, grouped, keys).groupBy(*keys).agg(F.sum("n").alias("f")).where(F.col("f") >= least)
         left = frequent.select(F.col("id").alias("left"), F.struct("lang", "words", "f", "heads").alias("a"))
         right = frequent.select(F.col("id").alias("right"), F.struct("words", "f", "tails").alias("b"))
         frequent = counted.join(left, "left").join(right, "right").select(
@@ -174,8 +183,6 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
             F.concat("b.tails", F.array("b.f")).alias("tails"),
             *keys,
         )
-    dropped(blocks)
-    return phrases, n_words
 
 
 def _inner_phrases(words: str, length: int) -> F.Column:
