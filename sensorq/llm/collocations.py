@@ -34,7 +34,7 @@ LEAST = 30
 #: A phrase is part of a longer one if that has this share of its occurrences, in percent.
 INSIDE = 80
 REPORTED = 2000
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 5_000_000
 #: Frequent phrases (24 bytes each) that are broadcast to the occurrences; more are joined by a shuffle.
 BROADCAST_PHRASES = 1_000_000
 FLAT_ROWS = 50_000
