@@ -22,21 +22,22 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorq.llm.tables import dropped, stored
-from sensorq.plans.joins import join_small
+from sensorq.plans.joins import fits_broadcast, join_small
 
 LONGEST = 4
 LEAST = 30
 #: A phrase is part of a longer one if that has this share of its occurrences, in percent.
 INSIDE = 80
 REPORTED = 2000
-BLOCK_WORDS = 5_000_000
-#: Frequent phrases (24 bytes each) that are broadcast to the occurrences; more are joined by a shuffle.
-BROADCAST_PHRASES = 1_000_000
+BLOCK_WORDS = 2_000_000
+#: Frequent phrases of one length that are looked up in memory (some 30 bytes each); more are joined by a shuffle.
+MOST_IN_MEMORY = 1_000_000
 FLAT_ROWS = 50_000
 #: A byte that UTF-8 never holds marks the ends of pieces.
 END = b"\xff"
@@ -64,7 +65,7 @@ class _Block:
 
     def row(self, block: int, lang: str) -> pa.RecordBatch:
         words = pa.array(list(self.number)[1:], pa.binary()).cast(pa.string())
-        columns = [pa.array([block]), pa.array([lang]), pa.array([np.concatenate(self.texts).tobytes()])]
+        columns = [pa.array([block]), pa.array([lang]), pa.array([_packed(np.concatenate(self.texts))])]
         return pa.RecordBatch.from_arrays([*columns, _one_list(words)], ["block", "lang", "places", "words"])
 
 
@@ -90,13 +91,19 @@ def occurrences(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     return texts.mapInArrow(read, "block long, lang string, places binary, words array<string>")
 
 
+def _packed(places: np.ndarray) -> bytes:
+    """Places as bytes, high ones first, which compress well since most numbers are small."""
+    return places.astype(">i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
 def _places(row) -> np.ndarray:
-    return np.frombuffer(row["places"].as_buffer(), np.int32)
+    planes = np.frombuffer(row["places"].as_buffer(), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(">i4").ravel().astype(np.int32)
 
 
 def _word_groups(row):
     """The words of a block and how often each occurs."""
-    return _places(row), [row["words"].values], np.bincount(_places(row), minlength=len(row["words"]) + 1)[1:]
+    return _places(row), [row["words"].values] if "words" in row else [], np.bincount(_places(row))[1:]
 
 
 def _pair_groups(row):
@@ -131,20 +138,50 @@ def _groups(blocks: DataFrame, grouped, keys: dict) -> DataFrame:
     return blocks.mapInArrow(count, f"block long, lang string, code int, n long, {kinds}")
 
 
-def _kept(blocks: DataFrame, grouped, kept: DataFrame) -> DataFrame:
-    """The occurrence relation of the phrases kept: places hold numbers into ids, or 0."""
+def _joint_key(columns: list[pa.Array]) -> pa.Array:
+    """One array to look phrases up by: words themselves, or both ids of a pair."""
+    if len(columns) == 1:
+        return columns[0]
+    pairs = np.column_stack([column.to_numpy() for column in columns])
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(pairs), [None, pa.py_buffer(pairs.tobytes())])
+
+
+def _kept(blocks: DataFrame, grouped, keys: dict, frequent: DataFrame) -> DataFrame:
+    """The occurrence relation of the frequent phrases alone: places hold numbers into ids, or 0.
+
+    Up to MOST_IN_MEMORY phrases are looked up where the blocks are. More are
+    joined with the groups of all blocks, and each block with its own.
+    """
+    in_memory, known = fits_broadcast(frequent, MOST_IN_MEMORY), {}
+    if in_memory:
+        table = frequent.select("lang", "id", *keys).toArrow().combine_chunks()
+        for lang in table["lang"].unique():
+            own = table.filter(pc.equal(table["lang"], lang)).combine_chunks()
+            known[lang.as_py()] = _joint_key([own[k].combine_chunks() for k in keys]), own["id"].to_numpy()
+    else:
+        on = ["lang", *keys]
+        kept = _groups(blocks, grouped, keys).join(frequent.select(*on, "id"), on)
+        kept = kept.groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("kept"))
+        blocks = blocks.drop("words").join(kept, "block")
 
     def keep(batches):
         for row in _rows(batches):
-            places, _, counts = grouped(row)
-            codes, ids = (row["kept"].values.field(i) for i in range(2))
+            places, columns, counts = grouped(row)
+            if not in_memory:
+                codes, ids = (row["kept"].values.field(i).to_numpy() for i in range(2))
+            elif row["lang"].as_py() in known:
+                phrases, ids = known[row["lang"].as_py()]
+                found = pc.index_in(_joint_key(columns), value_set=phrases).fill_null(-1).to_numpy()
+                codes, ids = np.flatnonzero(found >= 0) + 1, ids[found[found >= 0]]
+            else:
+                continue
             slot = np.zeros(len(counts) + 1, np.int32)
-            slot[codes.to_numpy()] = np.arange(1, len(codes) + 1)
-            columns = [pa.array([row[name].as_py()]) for name in ("block", "lang")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array([slot[places].tobytes()]), _one_list(ids)], ["block", "lang", "places", "ids"])
+            slot[codes] = np.arange(1, len(codes) + 1)
+            owner = [pa.repeat(row[name], 1) for name in ("block", "lang")]
+            arrays = [*owner, pa.array([_packed(slot[places])]), _one_list(pa.array(ids))]
+            yield pa.RecordBatch.from_arrays(arrays, ["block", "lang", "places", "ids"])
 
-    of_block = kept.groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("kept"))
-    return blocks.join(of_block, "block").mapInArrow(keep, "block long, lang string, places binary, ids array<bigint>")
+    return blocks.mapInArrow(keep, "block long, lang string, places binary, ids array<bigint>")
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, block_words: int = BLOCK_WORDS):
@@ -167,9 +204,7 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
         if len(phrases) == longest:
             dropped(blocks)
             return phrases, n_words
-        on = ["lang", *keys]
-        kept = join_small(_groups(blocks, grouped, keys), frequent.select(*on, "id"), on, "inner", BROADCAST_PHRASES)
-        longer = stored(_kept(blocks, grouped, kept.select("block", "code", "id")), "occurrences")
+        longer = stored(_kept(blocks, grouped, keys, frequent), "occurrences")
         dropped(blocks)
         blocks, grouped, keys = longer, _pair_groups, {"left": "long", "right": "long"}
         counted = _groups(blocks, grouped, keys).groupBy(*keys).agg(F.sum("n").alias("f")).where(F.col("f") >= least)

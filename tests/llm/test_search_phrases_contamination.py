@@ -109,8 +109,9 @@ def plain_collocations(docs, langs, longest=4, least=30, best=2000):
     return out
 
 
-@pytest.mark.parametrize("block_words", [1_000_000, 300])
-def test_collocations_match_plain_counts(spark, block_words):
+@pytest.mark.parametrize(("block_words", "in_memory"), [(1_000_000, 1000), (300, 1000), (300, 30), (300, 0)])
+def test_collocations_match_plain_counts(spark, monkeypatch, block_words, in_memory):
+    monkeypatch.setattr(collocations, "MOST_IN_MEMORY", in_memory)
     texts = made_up_texts(3, count=150, words=9)
     langs = ["en", None, "und", "de", "en"]
     docs = documents(spark, texts, langs).repartition(5, "doc_id")
