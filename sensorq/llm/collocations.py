@@ -23,6 +23,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,18 +93,19 @@ def occurrences(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 
 
 def _packed(places: np.ndarray) -> bytes:
-    """Places as bytes, high ones first, which compress well since most numbers are small."""
-    return places.astype(">i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Places as compressed bytes, high ones first, since most numbers are small."""
+    return zstandard.compress(places.astype(">i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def _places(row) -> np.ndarray:
-    planes = np.frombuffer(row["places"].as_buffer(), np.uint8).reshape(4, -1)
+    planes = np.frombuffer(zstandard.decompress(row["places"].as_buffer()), np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view(">i4").ravel().astype(np.int32)
 
 
 def _word_groups(row):
     """The words of a block and how often each occurs."""
-    return _places(row), [row["words"].values] if "words" in row else [], np.bincount(_places(row))[1:]
+    places = _places(row)
+    return places, [row["words"].values] if "words" in row else [], np.bincount(places)[1:]
 
 
 def _pair_groups(row):
