@@ -9,9 +9,11 @@ shows it. Column selections and filters reach the Parquet scans.
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorq.operators import alerts as al
+from sensorq.operators import gapless
 from sensorq.operators import impute as imp
 from sensorq.operators import normalize as norm
 from sensorq.operators import quality as qa
+from sensorq.operators import restated
 from sensorq.operators import rules as ru
 from sensorq.operators import summaries as su
 from sensorq.sources.tables import read_table
@@ -293,3 +295,15 @@ def imputed_share_daily(spark: SparkSession, root: str) -> DataFrame:
 def stuck_sensor_runs(spark: SparkSession, root: str) -> DataFrame:
     """Runs of an unchanging measure value covering at least an hour of slots."""
     return qa.stuck_sensor_runs(staged(spark, root))
+
+
+def gapless_series(spark: SparkSession, root: str) -> DataFrame:
+    """One row per station and quarter hour: corrections applied, holes filled from cards, the rest imputed."""
+    return gapless.gapless_series(
+        staged(spark, root), read_table(spark, root, "card_readings"), read_table(spark, root, "sites")
+    )
+
+
+def restated_fills(spark: SparkSession, root: str) -> DataFrame:
+    """Fills whose first published value later deliveries changed, with both values."""
+    return restated.restated_fills(staged(spark, root))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("readings", "deliveries", "stations", "sites", "limits")
+TABLES = ("readings", "deliveries", "stations", "sites", "limits", "card_readings")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
