@@ -18,16 +18,15 @@ def write_updates(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COL}={batch_id}")
 
 
-def upsert_sink(updates: DataFrame, path: str, checkpoint: str, trigger=None, name=None):
-    """Start a query that records each micro-batch's updated keys under path."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_updates(batch, batch_id, path)
+def upsert_sink(updates: DataFrame, path: str, checkpoint: str, trigger=None, name=None, write=write_updates):
+    """Start a query that records each micro-batch's updated keys under path.
 
+    write(batch, batch_id, path) must leave the same table when it runs again.
+    """
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
+        .foreachBatch(lambda batch, batch_id: write(batch, batch_id, path))
     )
     if name:
         writer = writer.queryName(name)
