@@ -80,7 +80,7 @@ WITH pairs AS (SELECT DISTINCT Date, Time FROM readings),
 x AS (SELECT Date AS raw_date, Time AS raw_time, trim(Date, ' ') AS d, left(trim(Time, ' '), 5) AS h FROM pairs),
 y AS (SELECT *, CASE WHEN regexp_full_match(d || ' ' || h, '[0-9]{{2}}\\.[0-9]{{2}}\\.[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}')
        THEN try_strptime(d || ' ' || h, '%d.%m.%Y %H:%M') END AS ts FROM x)
-SELECT raw_date AS "Date", raw_time AS "Time", d AS date, h AS hhmm, ts AS date_time, ts IS NOT NULL AS valid
+SELECT raw_date, raw_time, d AS date, h AS hhmm, ts AS date_time, ts IS NOT NULL AS valid
 FROM y
 """
 

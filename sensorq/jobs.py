@@ -9,7 +9,7 @@ shows it. Column selections and filters reach the Parquet scans.
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorq.operators import alerts as al
-from sensorq.operators import gapless
+from sensorq.operators import backtest, gapless, sensors
 from sensorq.operators import impute as imp
 from sensorq.operators import normalize as norm
 from sensorq.operators import quality as qa
@@ -307,3 +307,32 @@ def gapless_series(spark: SparkSession, root: str) -> DataFrame:
 def restated_fills(spark: SparkSession, root: str) -> DataFrame:
     """Fills whose first published value later deliveries changed, with both values."""
     return restated.restated_fills(staged(spark, root))
+
+
+def imputation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Error of imputation on known values that were hidden, alone and by the hour."""
+    return backtest.imputation_backtest(staged(spark, root))
+
+
+# Sensors and yield -------------------------------------------------------------
+
+
+def cooling_excess(spark: SparkSession, root: str) -> DataFrame:
+    """Container temperature per day against what the weather lets expect."""
+    return sensors.cooling_excess(staged(spark, root))
+
+
+def pyranometer_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Irradiance sensors against the others of their station, with the trend per year."""
+    return sensors.pyranometer_drift(staged(spark, root))
+
+
+def night_irradiance_check(spark: SparkSession, root: str) -> DataFrame:
+    """Irradiance below 0 around noon or clearly above it around midnight."""
+    cards, sites = read_table(spark, root, "card_readings"), read_table(spark, root, "sites")
+    return sensors.night_irradiance_check(staged(spark, root, WITH_SITE), cards, sites)
+
+
+def site_daily_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Expected energy per site and day from hourly irradiance and capacity."""
+    return su.site_daily_yield(hourly_means(spark, root), readings(spark, root), read_table(spark, root, "sites"))

@@ -24,6 +24,7 @@ spreads over many tasks.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorq.functions import first_present
 from sensorq.operators.normalize import project_target
 from sensorq.operators.series import (
     BUCKET,
@@ -74,7 +75,7 @@ def fill_previous_row(
     unplaced = F.col("date_time").isNull()
     return lagged.select(
         *[
-            F.when(unplaced, F.col(c)).otherwise(F.coalesce(F.col(c), F.col(f"{c}__lag1"))).alias(c)
+            F.when(unplaced, F.col(c)).otherwise(first_present(F.col(c), F.col(f"{c}__lag1"))).alias(c)
             if c in measures
             else F.col(c)
             for c in staged.columns
@@ -120,7 +121,7 @@ def first_tier_with_hour_ends(
     """
     lagged = with_previous_rows_shared(with_day(staged), measures, keys, order, depth=1)
     unplaced = F.col("date_time").isNull()
-    filled = {m: F.coalesce(F.col(m), F.col(f"{m}__lag1")) for m in measures}
+    filled = {m: first_present(F.col(m), F.col(f"{m}__lag1")) for m in measures}
     first = lagged.select(
         *[
             F.when(unplaced, F.col(c)).otherwise(filled[c]).alias(c) if c in measures else F.col(c)
@@ -154,7 +155,7 @@ def fill_previous_hour(
     )
     return lagged.select(
         *[
-            F.coalesce(F.col(c), F.col(f"{c}__lag1")).alias(c) if c in measures else F.col(c)
+            first_present(F.col(c), F.col(f"{c}__lag1")).alias(c) if c in measures else F.col(c)
             for c in hour_rows.columns
         ]
     )
@@ -177,7 +178,7 @@ def fill_from_hourly(
     joined = placed.join(lookup, [*keys, "date", "hour"], "left")
     filled = joined.select(
         *[
-            F.coalesce(F.col(c), F.col(f"_h_{c}")).alias(c) if c in measures else F.col(c)
+            first_present(F.col(c), F.col(f"_h_{c}")).alias(c) if c in measures else F.col(c)
             for c in first_tier.columns
         ]
     )
@@ -199,10 +200,10 @@ def _tiered(
     cols = {}
     for m in measures:
         x, x1, x2 = F.col(m), F.col(f"{m}__lag1"), F.col(f"{m}__lag2")
-        p = F.coalesce(x, x1)
-        q = F.coalesce(x1, x2)
+        p = first_present(x, x1)
+        q = first_present(x1, x2)
         if not provenance:
-            filled = F.coalesce(p, F.last(p).over(wh), F.first(q).over(wh))
+            filled = first_present(p, F.last(p).over(wh), F.first(q).over(wh))
             cols[m] = F.when(unplaced, x).otherwise(filled)
             continue
         t, t1, t2 = F.col("date_time"), F.col("date_time__lag1"), F.col("date_time__lag2")
@@ -233,7 +234,7 @@ def _tiered(
             .when(end["v"].isNotNull(), end["d"])
             .when(prev["v"].isNotNull(), prev["d"])
         )
-        tiers[m] = F.when(unplaced, x).otherwise(F.coalesce(x, x1, end["v"], prev["v"]))
+        tiers[m] = F.when(unplaced, x).otherwise(first_present(x, x1, end["v"], prev["v"]))
     return out.withColumns(tiers)
 
 

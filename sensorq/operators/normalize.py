@@ -60,14 +60,14 @@ def sort_by_time(df: DataFrame, keys=("station_id",), order=SERIES_ORDER) -> Dat
 
 
 def parse_event_time(df: DataFrame) -> DataFrame:
-    """One row per distinct (Date, Time) label pair with its parsed event time."""
+    """One row per distinct label pair (raw_date, raw_time) with its parsed event time."""
     pairs = df.select("Date", "Time").distinct()
     date = SF.trim_label("Date")
     hhmm = SF.interval_start(SF.trim_label("Time"))
     dt = SF.event_time(date, hhmm)
     return pairs.select(
-        "Date",
-        "Time",
+        F.col("Date").alias("raw_date"),
+        F.col("Time").alias("raw_time"),
         date.alias("date"),
         hhmm.alias("hhmm"),
         dt.alias("date_time"),

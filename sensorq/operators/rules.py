@@ -44,16 +44,16 @@ def resolved_rules(limits: DataFrame, measures=MEASURES) -> DataFrame:
 
     The measure text matches a schema name after trimming spaces, case
     ignored; unknown and empty names are dropped. site_id null is the fleet
-    default. A null (or NaN) bound is open. Should a site carry two rules for one measure, the lowest
-    rule_id wins.
+    default. Should a site carry two rules for one measure, the lowest
+    rule_id wins. Bounds stay as stored.
     """
     names = F.create_map(*[x for m in measures for x in (F.lit(m.lower()), F.lit(m))])
     cleaned = limits.select(
         "rule_id",
         "site_id",
         names[F.lower(F.trim(F.col("measure")))].alias("measure"),
-        SF.without_nan(F.col("low").cast("double")).alias("low"),
-        SF.without_nan(F.col("high").cast("double")).alias("high"),
+        F.col("low").cast("double").alias("low"),
+        F.col("high").cast("double").alias("high"),
     ).filter(F.col("measure").isNotNull())
     return (
         cleaned.groupBy("site_id", "measure")
@@ -71,8 +71,8 @@ def limit_breaches(
     """One row per reading and measure whose value breaks its band.
 
     Site rules replace the fleet default for their site and measure. Bounds
-    are inclusive and a null bound is open; NaN always breaches and null
-    never does. The rules become one small row per site, joined by broadcast
+    are inclusive and a null or NaN bound is open; a NaN value always breaches
+    and null never does. The rules become one small row per site, joined by broadcast
     behind a size check, and one value for the fleet, so the readings are
     never shuffled, and only cells that breach their band become rows.
     """
@@ -85,12 +85,13 @@ def limit_breaches(
 
     def cell(m: str) -> Column:
         rule = F.coalesce(F.col("_site")[m], F.col("_fleet")[m])
-        return F.struct(F.lit(m).alias("measure"), measure_value(m).alias("value"), rule.alias("rule"))
+        value = F.when(rule.isNotNull(), measure_value(m)).alias("value")
+        return F.struct(F.lit(m).alias("measure"), value, rule.alias("rule"))
 
     def breaches(c: Column) -> Column:
         v, rule = c["value"], c["rule"]
-        outside = F.isnan(v) | F.coalesce(v < rule["low"], F.lit(False)) | F.coalesce(v > rule["high"], F.lit(False))
-        return v.isNotNull() & rule.isNotNull() & outside
+        below, above = v < SF.without_nan(rule["low"]), v > SF.without_nan(rule["high"])
+        return v.isNotNull() & (F.isnan(v) | F.coalesce(below, F.lit(False)) | F.coalesce(above, F.lit(False)))
 
     broken = F.explode(F.filter(F.array(*[cell(m) for m in measures]), breaches)).alias("_c")
     return ruled.select(*carry, broken).select(

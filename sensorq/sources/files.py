@@ -12,58 +12,82 @@ Layouts:
 * targets: CSV with a header line, replaced as a whole on every publish.
 
 Writers and readers share one `header` setting (default off for landing and
-stage folders) so that no file loses its first row. Text is written as is:
-no white space is trimmed, nulls are empty fields and NaN stays "NaN".
+stage folders) so that no file loses its first row. No white space is trimmed,
+nulls are empty fields and NaN stays "NaN". CSV cannot tell an empty text from
+a null, and files with line breaks inside fields cannot be split over tasks. So
+these few texts are written as an escape character and a letter (see ESCAPED).
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorq.schema import RAW, RAW_COLUMNS, STAGED, STAGED_COLUMNS, TARGET, TARGET_COLUMNS, TEXT_MEASURES
+from sensorq.schema import RAW, RAW_COLUMNS, READINGS, STAGED, STAGED_COLUMNS, TARGET, TARGET_COLUMNS
 
 STAGE_PARTITION = "day"
 
 # CSV options that keep text exactly as it was.
-EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+ESCAPE = "\x1b"
+#: What is written after the escape character for each character that a field cannot hold.
+ESCAPED = {ESCAPE: "b", "\n": "n", "\r": "r"}
+EMPTY = ESCAPE + "e"
 
 
-def _writer(df: DataFrame, header: bool):
-    return df.write.options(**EXACT_TEXT).option("header", str(header).lower())
+def _map_text(df: DataFrame, change) -> DataFrame:
+    """df with change applied to every text column."""
+    return df.select(*[change(F.col(f.name)).alias(f.name) if f.dataType == T.StringType() else f.name for f in df.schema])
 
 
-def _reader(spark: SparkSession, header: bool):
+def to_csv_text(df: DataFrame) -> DataFrame:
+    """Rows ready to be written as CSV: texts that it cannot hold are escaped."""
+
+    def escape(text):
+        escaped = text
+        for character, letter in ESCAPED.items():
+            escaped = F.replace(escaped, F.lit(character), F.lit(ESCAPE + letter))
+        return F.when(text == "", EMPTY).when(text.rlike("[\n\r\x1b]"), escaped).otherwise(text)
+
+    return _map_text(df, escape)
+
+
+def from_csv_text(df: DataFrame) -> DataFrame:
+    """Rows as they were before to_csv_text; others are unchanged."""
+
+    def restore(text):
+        restored = F.replace(text, F.lit(EMPTY), F.lit(""))
+        for character, letter in reversed(ESCAPED.items()):
+            restored = F.replace(restored, F.lit(ESCAPE + letter), F.lit(character))
+        return F.when(text.contains(ESCAPE), restored).otherwise(text)
+
+    return _map_text(df, restore)
+
+
+def csv_writer(df: DataFrame, header: bool):
+    return to_csv_text(df).write.options(**EXACT_TEXT).option("header", str(header).lower())
+
+
+def csv_reader(spark: SparkSession, header: bool):
+    """A reader of CSV files, batch only; from_csv_text restores escaped texts."""
     return spark.read.options(**EXACT_TEXT).option("header", str(header).lower())
 
 
 def write_archive(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Export rows as a CSV archive with a header line."""
-    _writer(df, True).mode(mode).csv(path)
-
-
-# Columns whose type is known whatever inference finds: the label and
-# irradiance columns are text even when a sample holds only plain numbers,
-# and identifiers are longs.
-ARCHIVE_TEXT = ("file_name", "Date", "Time", *TEXT_MEASURES)
-ARCHIVE_LONG = ("station_id", "site_id")
+    csv_writer(df, True).mode(mode).csv(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV archive with its header and inferred column types.
 
-    Inference decides the other columns; label and irradiance columns are
-    always read as text (so "713.480" keeps its form) and identifiers as
-    longs, so that joins with the other tables keep their key types.
+    The columns of the readings table have their known types whatever the file
+    holds (so "713.480" keeps its form, and a column of nulls or an empty
+    archive changes nothing). Only further columns are inferred.
     """
-    inferred = _reader(spark, True).option("inferSchema", "true").csv(path).schema
-    fields = []
-    for f in inferred.fields:
-        if f.name in ARCHIVE_TEXT:
-            f = T.StructField(f.name, T.StringType(), True)
-        elif f.name in ARCHIVE_LONG:
-            f = T.StructField(f.name, T.LongType(), True)
-        fields.append(f)
-    return _reader(spark, True).schema(T.StructType(fields)).csv(path)
+    inferred = csv_reader(spark, True).option("inferSchema", "true").csv(path).schema
+    known = {f.name: f for f in READINGS.fields}
+    schema = T.StructType([known.get(f.name, f) for f in inferred.fields])
+    return from_csv_text(csv_reader(spark, True).schema(schema).csv(path))
 
 
 def append_landing(df: DataFrame, path: str, header: bool = False, keys=("station_id",)) -> None:
@@ -71,12 +95,12 @@ def append_landing(df: DataFrame, path: str, header: bool = False, keys=("statio
 
     Earlier files are never rewritten.
     """
-    _writer(df.select(*keys, *RAW_COLUMNS[1:]), header).mode("append").csv(path)
+    csv_writer(df.select(*keys, *RAW_COLUMNS[1:]), header).mode("append").csv(path)
 
 
 def read_feed(spark: SparkSession, path: str, header: bool = False, schema=RAW) -> DataFrame:
     """Batch read of a landing folder under the fixed raw schema (not inferred)."""
-    return _reader(spark, header).schema(schema).csv(path)
+    return from_csv_text(csv_reader(spark, header).schema(schema).csv(path))
 
 
 def with_delivery(rows: DataFrame, schema: T.StructType) -> DataFrame:
@@ -98,14 +122,14 @@ def split_batches(df: DataFrame, path: str, batch_col: str = "Iterator", header:
     and not the number of tasks.
     """
     out = df.select(batch_col, *RAW_COLUMNS).hint("rebalance", F.col(batch_col))
-    _writer(out, header).mode("overwrite").partitionBy(batch_col).csv(path)
+    csv_writer(out, header).mode("overwrite").partitionBy(batch_col).csv(path)
 
 
 def read_batches(spark: SparkSession, path: str, batch_col: str = "Iterator", header: bool = False):
     """Read a folder split by batch number; the batch number comes from the folder."""
     schema = T.StructType([*RAW.fields, T.StructField(batch_col, T.IntegerType())])
-    df = _reader(spark, header).schema(schema).option("basePath", path).csv(path)
-    return df.select("station_id", batch_col, *RAW_COLUMNS[1:])
+    df = csv_reader(spark, header).schema(schema).option("basePath", path).csv(path)
+    return from_csv_text(df.select("station_id", batch_col, *RAW_COLUMNS[1:]))
 
 
 def with_stage_day(staged: DataFrame) -> DataFrame:
@@ -125,7 +149,13 @@ def cluster_by_day(df: DataFrame, day: str = STAGE_PARTITION) -> DataFrame:
 def write_stage(staged: DataFrame, path: str, mode: str = "append", header: bool = False) -> None:
     """Write staged rows to a stage table laid out by event day."""
     out = cluster_by_day(with_stage_day(staged.select(*STAGED_COLUMNS)))
-    _writer(out, header).mode(mode).partitionBy(STAGE_PARTITION).csv(path)
+    csv_writer(out, header).mode(mode).partitionBy(STAGE_PARTITION).csv(path)
+
+
+def read_stage_days(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+    """A stage table with the day column of its folders, so that filters on it skip whole days."""
+    schema = T.StructType([*STAGED.fields, T.StructField(STAGE_PARTITION, T.DateType())])
+    return from_csv_text(csv_reader(spark, header).schema(schema).csv(path))
 
 
 def read_stage(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
@@ -134,9 +164,7 @@ def read_stage(spark: SparkSession, path: str, header: bool = False) -> DataFram
     Works for folders written by batch jobs and by streaming file sinks (whose
     commit log is honored, so files of unfinished micro-batches are ignored).
     """
-    schema = T.StructType([*STAGED.fields, T.StructField(STAGE_PARTITION, T.DateType())])
-    df = _reader(spark, header).schema(schema).csv(path)
-    return df.select(*STAGED_COLUMNS)
+    return read_stage_days(spark, path, header).select(*STAGED_COLUMNS)
 
 
 def publish(df: DataFrame, path: str, files: int = None) -> None:
@@ -147,12 +175,12 @@ def publish(df: DataFrame, path: str, files: int = None) -> None:
     atomic: readers may briefly see an empty folder.
     """
     out = df.repartition(files) if files else df
-    _writer(out, True).mode("overwrite").csv(path)
+    csv_writer(out, True).mode("overwrite").csv(path)
 
 
 def read_target(spark: SparkSession, path: str, schema=TARGET) -> DataFrame:
     """Read a published target (header line, fixed schema)."""
-    return _reader(spark, True).schema(schema).csv(path)
+    return from_csv_text(csv_reader(spark, True).schema(schema).csv(path))
 
 
 def publish_imputed(imputed: DataFrame, path: str, files: int = None) -> None:

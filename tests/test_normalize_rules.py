@@ -165,6 +165,16 @@ def test_limit_rules_site_overrides_default(spark):
     assert got == {(1, "Tcontainer_2", 201), (3, "Humidity", 203), (4, "Tcontainer_2", 101)}
 
 
+def test_bounds_are_returned_as_stored_and_nan_is_open(spark):
+    limits = spark.createDataFrame(
+        [(1, None, "Humidity", float("nan"), 50.0, ""), (2, None, "WS", 3.0, float("nan"), "")],
+        "rule_id long, site_id long, measure string, low double, high double, note string",
+    )
+    rows = staged_frame(spark, [{"Humidity": 60.0, "WS": 2.0}, {"Humidity": 1.0, "WS": 4.0}]).selectExpr("*", "1L AS site_id")
+    got = rules.limit_breaches(rows, limits).orderBy("rule_id").collect()
+    assert [(r.measure, r.value, str(r.low), str(r.high)) for r in got] == [("Humidity", 60.0, "nan", "50.0"), ("WS", 2.0, "3.0", "nan")]
+
+
 def test_both_label_tables_hold_every_row_once(spark, data_root, scratch_dir):
     raw = spark.read.parquet(f"{data_root}/odd/readings.parquet")
     stage, quarantine = f"{scratch_dir}/stage", f"{scratch_dir}/quarantine"
