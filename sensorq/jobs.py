@@ -9,7 +9,7 @@ shows it. Column selections and filters reach the Parquet scans.
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorq.operators import alerts as al
-from sensorq.operators import backtest, gapless, sensors
+from sensorq.operators import backtest, cards, gapless, neighbours, sensors
 from sensorq.operators import impute as imp
 from sensorq.operators import normalize as norm
 from sensorq.operators import quality as qa
@@ -31,6 +31,10 @@ def staged(spark: SparkSession, root: str, carry=norm.CARRY) -> DataFrame:
     return norm.normalize(readings(spark, root), carry=carry)
 
 
+def _cards_and_sites(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, root, "card_readings"), read_table(spark, root, "sites")
+
+
 def imputed(spark: SparkSession, root: str) -> DataFrame:
     return imp.impute(staged(spark, root))
 
@@ -299,9 +303,7 @@ def stuck_sensor_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def gapless_series(spark: SparkSession, root: str) -> DataFrame:
     """One row per station and quarter hour: corrections applied, holes filled from cards, the rest imputed."""
-    return gapless.gapless_series(
-        staged(spark, root), read_table(spark, root, "card_readings"), read_table(spark, root, "sites")
-    )
+    return gapless.gapless_series(staged(spark, root), *_cards_and_sites(spark, root))
 
 
 def restated_fills(spark: SparkSession, root: str) -> DataFrame:
@@ -329,8 +331,18 @@ def pyranometer_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def night_irradiance_check(spark: SparkSession, root: str) -> DataFrame:
     """Irradiance below 0 around noon or clearly above it around midnight."""
-    cards, sites = read_table(spark, root, "card_readings"), read_table(spark, root, "sites")
-    return sensors.night_irradiance_check(staged(spark, root, WITH_SITE), cards, sites)
+    return sensors.night_irradiance_check(staged(spark, root, WITH_SITE), *_cards_and_sites(spark, root))
+
+
+def card_clock_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches in which a memory card's clock was twelve hours wrong."""
+    return cards.card_clock_shifts(staged(spark, root), *_cards_and_sites(spark, root))
+
+
+def neighbour_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Weather during long outages, estimated from other stations."""
+    station_sites = su.station_sites(readings(spark, root))
+    return neighbours.neighbour_fill(staged(spark, root), *_cards_and_sites(spark, root), station_sites)
 
 
 def site_daily_yield(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from sensorq.operators.alerts import ALERT_TEXT, kinds_of
 from sensorq.operators.normalize import CARRY, normalize
-from sensorq.streaming.tables import BATCH_COL, read_upserts, upsert_sink, write_updates
+from sensorq.streaming.tables import read_last_part, read_upserts, upsert_sink, write_updates
 
 PAUSE = timedelta(hours=24)
 MAIL_KEYS = ("site_id", "kind", "sent_at")
@@ -63,11 +63,8 @@ def _next_part(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
 
 def write_mails(staged: DataFrame, batch_id: int, ledger: str) -> None:
     """Write the ledger part of one micro-batch of staged rows (with site_id)."""
-    spark = staged.sparkSession
-    rows = offending_landings(staged).withColumn("sent_at", F.lit(None).cast("timestamp"))
-    if batch_id > 0:
-        last = spark.read.schema(LEDGER).parquet(f"{ledger.rstrip('/')}/{BATCH_COL}={batch_id - 1}")
-        rows = rows.unionByName(last.withColumn("landed_at", F.lit(None).cast("timestamp")))
+    last = read_last_part(staged.sparkSession, ledger, batch_id, LEDGER)
+    rows = offending_landings(staged).unionByName(last, allowMissingColumns=True)
     write_updates(rows.groupBy("site_id", "kind").applyInPandas(_next_part, LEDGER), batch_id, ledger)
 
 

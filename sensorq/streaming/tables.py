@@ -18,6 +18,13 @@ def write_updates(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COL}={batch_id}")
 
 
+def read_last_part(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """What the micro-batch before this one wrote; nothing before the first."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{BATCH_COL}={batch_id - 1}")
+
+
 def upsert_sink(updates: DataFrame, path: str, checkpoint: str, trigger=None, name=None, write=write_updates):
     """Start a query that records each micro-batch's updated keys under path.
 
