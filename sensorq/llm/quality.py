@@ -28,7 +28,6 @@ DIMENSIONS = 8
 GRAMS = (2, 3, 4)
 FOLDS, HELD_OUT = 4, 2
 SAMPLE_PER_CLASS = 2500
-SAMPLE_CHARS = 20_000
 THRESHOLD = 0.7
 REPEATED = "\N{ANTICLOCKWISE OPEN CIRCLE ARROW}"
 
@@ -78,13 +77,12 @@ def word_evidence(words: list[str], evidence: np.ndarray) -> np.ndarray:
     return scores
 
 
-def _document_vectors(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Vector numbers of each text and their shares in its mean."""
+def _document_vectors(documents) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Vector numbers of each document, given by its different words and their counts, and their shares in its mean."""
     found = []
-    for text in texts:
-        words, counts = np.unique(tokens_of(text), return_counts=True)
+    for words, counts in documents:
         numbers, shares = [], []
-        for places, own, there in subwords(words.tolist()):
+        for places, own, there in subwords(words):
             each = counts[places] / there.sum(axis=1) / counts.sum()
             numbers.append(own[there])
             shares.append(np.broadcast_to(each[:, None], there.shape)[there])
@@ -93,12 +91,15 @@ def _document_vectors(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     return found
 
 
-def fitted(sample: list[tuple[str, int]], epochs: int = 12, rate: float = 2.0, good_share: float | None = None) -> Model:
-    """A model from (text, 0 or 1) pairs; good_share is the share of 1 to expect in a corpus."""
-    labels = [label for _, label in sample]
+def fitted(sample: list[tuple[list[str], np.ndarray, int]], epochs: int = 12, rate: float = 2.0, good_share: float | None = None) -> Model:
+    """A model from documents, each given by its different words, their counts, and 0 or 1.
+
+    good_share is the share of 1 to expect in a corpus.
+    """
+    labels = [label for *_, label in sample]
     if len(set(labels)) < 2:
         return Model(np.zeros(BUCKETS, np.float32), 8.0 if 1 in labels else -8.0)
-    documents = _document_vectors([text for text, _ in sample])
+    documents = _document_vectors((words, counts) for words, counts, _ in sample)
     random = np.random.default_rng(5)
     vectors = random.uniform(-1, 1, (BUCKETS, DIMENSIONS)).astype(np.float32) / DIMENSIONS
     classes, bias = np.zeros((2, DIMENSIONS), np.float32), np.zeros(2, np.float32)
@@ -130,7 +131,7 @@ def trained(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLAS
     learning = labels.where(fold(F.col("doc_id"), FOLDS) != HELD_OUT)
     share = learning.agg(F.avg("quality")).first()[0]
     good_share = min(max(share, 0.01), 0.99) if share is not None else None
-    return fitted(labelled_sample(docs, learning, "quality", per_class, SAMPLE_CHARS), good_share=good_share)
+    return fitted(labelled_sample(docs, learning, "quality", per_class, tokens_of), good_share=good_share)
 
 
 @lru_cache(maxsize=2)

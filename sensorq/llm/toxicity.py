@@ -35,7 +35,6 @@ LANDMARKS = 400
 COST = 10.0
 FOLDS, HELD_OUT = 5, 0
 SAMPLE_PER_CLASS = 5000
-SAMPLE_CHARS = 20_000
 #: Every third document is left for fitting how word scores are pooled.
 POOLING = 3
 EXCESS = 5.0
@@ -144,16 +143,15 @@ class Model:
     pooling: np.ndarray
 
 
-def fitted(sample: list[tuple[str, int]]) -> Model:
-    """A model from (text, 0 or 1) pairs."""
-    texts = [words_of(text) for text, _ in sample]
-    labels = np.array([label for _, label in sample], np.float64)
+def fitted(sample: list[tuple[list[str], np.ndarray, int]]) -> Model:
+    """A model from documents, each given by its different words, their counts, and 0 or 1."""
+    labels = np.array([label for *_, label in sample], np.float64)
     if not 0 < labels.sum() < len(labels):
         return Model(np.zeros(SYMBOLS**3, np.float32), -1.0, np.array([0.0] * 2 * len(LEVELS) + [8.0 if labels.sum() else -8.0]))
     toxic, clean = Counter(), Counter()
-    learning = np.arange(len(texts)) % POOLING != 0
-    for words, label in zip(compress(texts, learning), labels[learning], strict=True):
-        (toxic if label else clean).update({"".join(filter(str.isalpha, w)) for w in set(words)})
+    learning = np.arange(len(sample)) % POOLING != 0
+    for words, _, label in compress(sample, learning):
+        (toxic if label else clean).update({"".join(filter(str.isalpha, w)) for w in words})
     share = labels.mean()
     # By how much a word's toxic documents exceed what its frequency lets expect, in standard deviations.
     excess = {w: (n - share * (n + clean[w])) / (share * (1 - share) * (n + clean[w])) ** 0.5 for w, n in toxic.items() if len(w) > 2}
@@ -170,14 +168,15 @@ def fitted(sample: list[tuple[str, int]]) -> Model:
         own = word_scores(insults, table, intercept)
         insults = [w for w, s in zip(insults, own, strict=True) if s > -0.5] or insults
     scores = WordScores(lambda words: word_scores(words, table, intercept))
-    features = np.array([pooled(*scored) for scored in scores.of_each(compress(texts, ~learning))])
+    whole = (np.repeat(np.array(words, object), counts).tolist() for words, counts, _ in compress(sample, ~learning))
+    features = np.array([pooled(*scored) for scored in scores.of_each(whole)])
     return Model(table, intercept, logistic(features, labels[~learning]))
 
 
 def trained(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Model:
     """A model from a bounded sample of labelled documents outside the held-out fold."""
     learning = labels.where(fold(F.col("doc_id"), FOLDS) != HELD_OUT)
-    return fitted(labelled_sample(docs, learning, "toxic", per_class, SAMPLE_CHARS))
+    return fitted(labelled_sample(docs, learning, "toxic", per_class, words_of))
 
 
 @lru_cache(maxsize=2)

@@ -1,9 +1,12 @@
 """Scoring texts word by word: code point matrices, remembered scores, samples."""
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain, repeat
+from sys import intern
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,19 +72,29 @@ def fold(doc_id, folds: int) -> F.Column:
     return F.pmod(F.crc32(doc_id.cast("string")), F.lit(folds))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int, most_chars: int) -> list:
-    """(text, label) of up to per_class labelled documents of each class.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int, words_of) -> list:
+    """(words, counts, label) of up to per_class labelled documents of each class.
 
+    words_of splits a text. The tasks count the words of whole texts, however
+    long, and only the different words of each document come to the driver.
     The sample is the same in every run: the lowest hashes of doc_id. Only its
     ids, whose number is bounded, are broadcast to the scan of the texts.
-    Longer texts than most_chars are not used for training.
     """
+
+    def count(texts: pa.Array) -> pa.Array:
+        counted = [sorted(Counter(words_of(text.as_py())).items()) for text in texts]
+        words = pa.array([[word for word, _ in pairs] for pairs in counted], pa.list_(pa.string()))
+        return pa.StructArray.from_arrays([words, pa.array([[n for _, n in pairs] for pairs in counted], pa.list_(pa.int64()))], ["words", "counts"])
+
     known = labels.where(F.col(label).isin(0, 1)).select("doc_id", label)
     order = F.xxhash64("doc_id", F.lit("sample"))
     chosen = [known.where(F.col(label) == value).orderBy(order).limit(per_class) for value in (0, 1)]
-    texts = docs.where(F.length("text") <= most_chars).select("doc_id", "text")
-    sample = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("doc_id", "text", label)
-    return [(row.text, row[label]) for row in sorted(sample.collect(), key=lambda row: (row.doc_id, row.text))]
+    sample = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    counted = F.arrow_udf(count, "struct<words: array<string>, counts: array<bigint>>")("text")
+    table = sample.select("doc_id", counted.alias("counted"), label).select("doc_id", "counted.*", label).toArrow()
+    # Documents share most words, so each word is kept once.
+    rows = [(row[0].as_py(), [intern(word) for word in row[1].as_py()], row[2].values.to_numpy(), row[3].as_py()) for row in zip(*table.columns, strict=True)]
+    return [row[1:] for row in sorted(rows, key=lambda row: (row[0], row[1], row[2].tolist()))]
 
 
 def logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3, rounds: int = 50) -> np.ndarray:
