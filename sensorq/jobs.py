@@ -13,9 +13,10 @@ from sensorq.operators import backtest, cards, gapless, neighbours, sensors
 from sensorq.operators import impute as imp
 from sensorq.operators import normalize as norm
 from sensorq.operators import quality as qa
-from sensorq.operators import restated
+from sensorq.operators import reports, restated
 from sensorq.operators import rules as ru
 from sensorq.operators import summaries as su
+from sensorq.operators import versions
 from sensorq.sources.tables import read_table
 from sensorq.sources.workspace import scratch_dir
 
@@ -348,3 +349,33 @@ def neighbour_fill(spark: SparkSession, root: str) -> DataFrame:
 def site_daily_yield(spark: SparkSession, root: str) -> DataFrame:
     """Expected energy per site and day from hourly irradiance and capacity."""
     return su.site_daily_yield(hourly_means(spark, root), readings(spark, root), read_table(spark, root, "sites"))
+
+
+# Versions, registry and site reports ---------------------------------------------
+
+
+def reading_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each station slot with the time it was valid."""
+    return versions.reading_versions(staged(spark, root))
+
+
+def registry_repair(spark: SparkSession, root: str) -> DataFrame:
+    """The station registry with clean codes, missing sites and missing stations."""
+    return versions.registry_repair(read_table(spark, root, "stations"), readings(spark, root))
+
+
+def shared_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Times when all stations of a site were silent together."""
+    station_sites = su.station_sites(readings(spark, root))
+    return reports.shared_outages(staged(spark, root), station_sites, read_table(spark, root, "sites"))
+
+
+def site_month_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly report per site: origin of the data, sun, expected yield and alerts."""
+    tables = [job(spark, root) for job in (gapless_series, site_daily_yield, site_daily_alerts)]
+    return reports.site_month_report(*tables, su.station_sites(readings(spark, root)), read_table(spark, root, "sites"))
+
+
+def day_types(spark: SparkSession, root: str) -> DataFrame:
+    """Station days sorted into four kinds of weather, from sunny to overcast."""
+    return reports.day_types(hourly_means(spark, root))
