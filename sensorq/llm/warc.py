@@ -36,6 +36,8 @@ from sensorq.sources.workspace import local_path, scratch_dir
 REVISIT_BYTES = 1000
 FILE_BYTES = 1 << 30
 BLOCK_CAPTURES = 500
+#: Compressed records that one task reads back.
+TASK_BYTES = 8 << 20
 CAPTURE = "key string, page_id long, file string, offset long, length long"
 RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -65,7 +67,7 @@ def record_types(pages: DataFrame, least: int = REVISIT_BYTES) -> DataFrame:
     keyed = pages.select("page_id", "url", "html", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes"))
     large = keyed.where(F.col("bytes") >= least)
     repeated = large.groupBy("digest", "bytes").agg(F.max("page_id").alias("first"), F.count("*").alias("pages"))
-    repeated = repeated.where("pages > 1").drop("pages")
+    repeated = stored(repeated.where("pages > 1").drop("pages"), "repeated-payloads")
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to")
     return join_small(keyed, repeated, ["digest", "bytes"]).select("page_id", "url", "html", refers_to)
 
@@ -233,8 +235,12 @@ class IndexReader:
                     at += 1
 
 
-def read_records(requests: DataFrame, index: CaptureIndex, archives: str) -> DataFrame:
-    """The archived records of requested pages (key, page_id), found through the index."""
+def read_records(requests: DataFrame, index: CaptureIndex, archives: str, tasks: int = 1) -> DataFrame:
+    """The archived records of requested pages (key, page_id), found through the index.
+
+    Requests are small whatever their records hold, so the caller says over how
+    many tasks the reading is spread.
+    """
 
     def read(batches):
         reader = IndexReader(index)
@@ -251,7 +257,7 @@ def read_records(requests: DataFrame, index: CaptureIndex, archives: str) -> Dat
                     records.append(parsed_record(gzip.decompress(opened[file].read_at(length, offset))))
             yield _batch(records, RECORD)
 
-    ordered = requests.select("key", "page_id").distinct().repartitionByRange("key", "page_id")
+    ordered = requests.select("key", "page_id").distinct().repartitionByRange(tasks, "key", "page_id")
     return ordered.sortWithinPartitions("key", "page_id").mapInArrow(read, RECORD)
 
 
@@ -260,4 +266,5 @@ def archived_pages(pages: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     folder = scratch_dir(spark, "archives")
     captures = stored(write_archives(record_types(pages), folder), "captures")
-    return read_records(captures, write_index(captures, f"{folder}/index"), folder)
+    tasks = 1 + (captures.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    return read_records(captures, write_index(captures, f"{folder}/index"), folder, tasks)

@@ -73,7 +73,9 @@ def test_a_large_group_of_near_copies_keeps_its_links(spark):
     assert sum(r.n_links for r in got) >= 0.99 * want.sum()
 
 
-def test_archives_return_every_page(spark):
+@pytest.mark.parametrize("task_bytes", [1 << 20, 200])
+def test_archives_return_every_page(spark, monkeypatch, task_bytes):
+    monkeypatch.setattr(warc, "TASK_BYTES", task_bytes)
     big = "<p>é" + "x" * 1200
     pages = [(1, "http://a.example/x", big), (2, "http://b.a.example/y?z=1", big), (3, None, big), (4, "not a url [", None)]
     pages += [(5, "http://a.example/x", "small"), (6, "http://a.example/x", "small"), (6, "http://a.example/x", "small")]
@@ -84,6 +86,7 @@ def test_archives_return_every_page(spark):
         revisit = html == big and page_id != 3
         want.append((page_id, len(data), hashlib.sha1(data).hexdigest(), "revisit" if revisit else "response", 3 if revisit else None))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    assert (got.rdd.getNumPartitions() > 3) == (task_bytes == 200)
 
 
 def test_reversed_hosts_and_a_lookup_of_one_page(spark, scratch_dir):
