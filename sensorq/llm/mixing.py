@@ -77,18 +77,27 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = 1.5, repeat
     return levels.select("source", "source_size", target.alias("target"))
 
 
+def key_ranges(sized: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Rows of the sources with words left after their full passes, each with the range its key lies in.
+
+    The mean key of a source tells how far its keys reach, so that its
+    documents spread over the ranges whatever their quality weights are.
+    """
+    wanted = budgets.where("rest > 0").select(F.col("source").alias("budget_source"), "rest", "mean_key")
+    rows = join_small(sized.select("source", "key", "size"), wanted, F.col("source").eqNullSafe(F.col("budget_source")), "inner")
+    place = F.floor((1 - F.exp(-F.col("key") / F.col("mean_key"))) * KEY_RANGES)
+    return rows.select("budget_source", "rest", "key", "size", F.least(place, F.lit(KEY_RANGES - 1)).alias("key_range"))
+
+
 def _cuts(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     """For each source with words left after its full passes, the key at which they end."""
-    spread = F.least(F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES), F.lit(KEY_RANGES - 1)).alias("key_range")
-    keyed = sized.select("source", "key", "size", spread)
-    ranges = keyed.groupBy("source", "key_range").agg(F.sum("size").alias("words"))
-    running = Window.partitionBy("source").orderBy("key_range")
+    keyed = key_ranges(sized, budgets)
+    ranges = keyed.groupBy("budget_source", "rest", "key_range").agg(F.sum("size").alias("words"))
+    running = Window.partitionBy("budget_source").orderBy("key_range")
     ranges = ranges.withColumn("before", F.sum("words").over(running) - F.col("words"))
-    wanted = budgets.where("rest > 0").select(F.col("source").alias("budget_source"), "rest")
-    last = ranges.join(wanted, F.col("source").eqNullSafe(F.col("budget_source")))
-    last = last.where("before < rest AND before + words >= rest")
-    last = last.select("budget_source", F.col("key_range").alias("last_range"), (F.col("rest") - F.col("before")).alias("left"))
-    inside = F.col("source").eqNullSafe(F.col("budget_source")) & (F.col("key_range") == F.col("last_range"))
+    last = ranges.where("before < rest AND before + words >= rest")
+    last = last.select(F.col("budget_source").alias("last_source"), F.col("key_range").alias("last_range"), (F.col("rest") - F.col("before")).alias("left"))
+    inside = F.col("budget_source").eqNullSafe(F.col("last_source")) & (F.col("key_range") == F.col("last_range"))
     keys = join_small(keyed, last, inside, "inner").groupBy("budget_source", "left", "key")
     keys = keys.agg(F.sum("size").alias("words"), F.count("*").alias("copies"))
     ordered = Window.partitionBy("budget_source").orderBy("key")
@@ -104,10 +113,11 @@ def source_budgets(sized: DataFrame, **targets) -> DataFrame:
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     budgets = source_targets(sizes, **targets).withColumn("passes", passes.cast("long"))
     budgets = budgets.withColumn("rest", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long"))
-    budgets = stored(budgets, "source-budgets")
+    means = sized.groupBy(F.col("source").alias("mean_source")).agg(F.avg("key").alias("mean_key"))
+    budgets = stored(budgets.join(means, F.col("source").eqNullSafe(F.col("mean_source"))).drop("mean_source"), "source-budgets")
     cuts = _cuts(sized, budgets)
     mine = F.col("source").eqNullSafe(F.col("budget_source"))
-    return stored(budgets.join(cuts, mine, "left").drop("budget_source", "rest"), "source-cuts")
+    return stored(budgets.join(cuts, mine, "left").drop("budget_source", "rest", "mean_key"), "source-cuts")
 
 
 def with_taken(sized: DataFrame, budgets: DataFrame) -> DataFrame:
