@@ -22,12 +22,15 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 RUN_CHARS = 1024
 WINDOW_CHARS = 32
 KNOWN_PIECES = 300_000
+#: Texts whose tokens are handed over at once, since they take several times the texts' room.
+TOGETHER = 500
 #: Visible ASCII and Latin letters whose lower case is one letter, with white space.
 PLAIN = re.compile("[\\t\\n\\r -~À-įĲ-ňŊ-ž]*")
 SPACES = re.compile("[\\t\\n\\r ]+")
@@ -150,13 +153,17 @@ def _coder(definition: str) -> TextCoder:
 
 def with_tokens(docs: DataFrame, definition: str, text: str = "text", name: str = "tokens") -> DataFrame:
     """docs with a struct of n_tokens, ids and decoded for each text."""
+    rest = docs.drop(name)
 
-    def coded(texts: pa.Array) -> pa.Array:
+    def code(batches):
         coder = _coder(definition)
-        rows = [coder.code(t.as_py()) for t in texts]
-        return pa.array([dict(zip(CODED_FIELDS, row, strict=True)) for row in rows], CODED_TYPE)
+        for batch in batches:
+            for start in range(0, batch.num_rows, TOGETHER):
+                part = batch.slice(start, TOGETHER)
+                rows = [dict(zip(CODED_FIELDS, coder.code(t.as_py()), strict=True)) for t in part[text]]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(rows, CODED_TYPE)], [*part.schema.names, name])
 
-    return docs.withColumn(name, F.arrow_udf(coded, ENCODED)(F.col(text)))
+    return rest.mapInArrow(code, StructType(rest.schema.fields).add(name, ENCODED))
 
 
 def token_digests(docs: DataFrame, definition: str) -> DataFrame:
