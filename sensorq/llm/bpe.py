@@ -22,7 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -163,7 +163,7 @@ def with_tokens(docs: DataFrame, definition: str, text: str = "text", name: str
                 rows = [dict(zip(CODED_FIELDS, coder.code(t.as_py()), strict=True)) for t in part[text]]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(rows, CODED_TYPE)], [*part.schema.names, name])
 
-    return rest.mapInArrow(code, StructType(rest.schema.fields).add(name, ENCODED))
+    return rest.mapInArrow(code, StructType([*rest.schema.fields, StructField(name, DataType.fromDDL(ENCODED))]))
 
 
 def token_digests(docs: DataFrame, definition: str) -> DataFrame:
