@@ -26,12 +26,13 @@ def usable(rows):
     return [r for r in rows if r[1] and None not in r[1] and np.isfinite(r[1]).all() and any(r[1])]
 
 
-def test_nearest_vectors_match_brute_force_on_a_small_table(spark):
+@pytest.mark.parametrize("options", [{}, {"recall": 1.0}])
+def test_nearest_vectors_match_brute_force_on_a_small_table(spark, options):
     rows, df = vectors(spark)
     good = usable(rows)
     ids, matrix = np.array([r[0] for r in good]), np.array([r[1] for r in good])
     got = {}
-    for r in neighbours.nearest(df, recall=1.0).collect():
+    for r in neighbours.nearest(df, **options).collect():
         got.setdefault(r.query_id, {})[r["rank"]] = (r.vec_id, r.score)
     assert sorted(got) == [i for i in sorted(ids.tolist()) if i % 20 == 0]
     hits = 0
