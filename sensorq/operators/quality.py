@@ -116,10 +116,20 @@ def measure_null_profile(staged: DataFrame, measures=MEASURES, keys=("station_id
 
 
 def latest_reading(staged: DataFrame, keys=("station_id",), order=SERIES_ORDER) -> DataFrame:
-    """Each station's last row in series order, all columns (a top-1 aggregate)."""
+    """Each station's last row in series order, all columns.
+
+    The latest value of the first order column is found on its own, since whole
+    rows in an aggregate are sorted in memory. Only rows that have it are
+    compared further.
+    """
+    first = order[0]
     others = [c for c in staged.columns if c not in keys]
+    placed = _placed(staged)
+    newest = placed.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max(first).alias("_newest"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    rows = placed.join(newest, [*same, F.col(first) == F.col("_newest")], "left_semi")
     last = F.max_by(F.struct(*others), F.struct(*[F.col(c) for c in order])).alias("_r")
-    return _placed(staged).groupBy(*keys).agg(last).select(*keys, "_r.*")
+    return rows.groupBy(*keys).agg(last).select(*keys, "_r.*")
 
 
 def stale_stations(staged: DataFrame, stations: DataFrame, hours: float = 24.0) -> DataFrame:

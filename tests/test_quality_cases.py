@@ -59,6 +59,16 @@ def test_duplicate_slots_versions(spark):
     assert got == [(0, 2, 2, 1, False), (15, 2, 1, 2, True)]
 
 
+def _operators(df):
+    """The plan from its last step to its first."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_repeated_slots_are_compared(spark):
+    plan = _operators(qa.duplicate_slots(staged_frame(spark, [{"date_time": "2024-01-01 00:00"}])))
+    assert plan.index("Expand") < plan.index("_copies") < plan.index("Window")
+
+
 def test_extreme_runs_ignore_gaps_but_not_in_range_rows(spark):
     vals = [("00:00", 40.0), ("00:15", 41.0), ("05:00", float("nan")), ("05:15", 20.0), ("05:30", 5.0)]
     df = staged_frame(spark, [{"date_time": f"2024-01-01 {t}", "Tcontainer_2": v} for t, v in vals])
@@ -147,6 +157,11 @@ def test_latest_reading_prefers_the_later_landing_of_a_slot(spark):
     assert sorted((r.station_id, r.Tambient) for r in qa.latest_reading(df).collect()) == [(1, 2.0), (2, None)]
 
 
+def test_latest_reading_compares_whole_rows_of_the_latest_time_only(spark):
+    plan = _operators(qa.latest_reading(staged_frame(spark, [{"date_time": "2024-01-01 00:00"}])))
+    assert plan.rindex("max_by") < plan.index("LeftSemi") < plan.index("max(date_time")
+
+
 def test_utc_event_time_crosses_days_and_keeps_unknown_sites(spark):
     df = staged_frame(
         spark,
