@@ -210,18 +210,21 @@ def duplicate_slots(staged: DataFrame, measures=MEASURES, keys=("station_id",))
     """Station slots held by two or more rows, and whether the copies differ.
 
     Versions compare the twelve measures as a struct, so null equals null
-    and NaN equals NaN.
+    and NaN equals NaN. Slots with a single row, which are most, are left out
+    before anything is compared.
     """
     version = F.struct(*[F.col(m) for m in measures])
+    rows = _placed(staged).select(*dict.fromkeys([*keys, "date_time", "file_name", *measures]))
+    copies = F.count(F.lit(1)).over(Window.partitionBy(*keys, "date_time"))
     return (
-        _placed(staged)
+        rows.withColumn("_copies", copies)
+        .filter("_copies >= 2")
         .groupBy(*keys, "date_time")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("file_name").alias("n_files"),
             F.count_distinct(version).alias("n_versions"),
         )
-        .filter(F.col("n_rows") >= 2)
         .withColumn("conflict", F.col("n_versions") > 1)
     )
 
