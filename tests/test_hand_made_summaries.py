@@ -80,3 +80,8 @@ def test_hourly_means_skip_nan_and_unreadable_text(spark):
     ]
     got = hourly_means(staged_frame(spark, rows)).orderBy("hour_start").collect()
     assert [(r.hour_start.hour, r.tambient, canon(r.humidity), r.gh, r.ws, r.n_rows) for r in got] == [(0, 3.0, None, 500.0, None, 3), (1, 4.0, 20.0, 20.0, 20.0, 1)]
+
+
+def test_fill_counts_never_turn_cells_into_rows_before_counting(spark):
+    plan = impute_fill_counts(staged_frame(spark, [{"date_time": "2024-01-01 00:00"}]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")
