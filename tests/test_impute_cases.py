@@ -196,3 +196,24 @@ def test_tier_composition_scans_and_shuffles_input_once(spark, data_root):
         spark.conf.set("spark.sql.adaptive.enabled", before)
     assert len(re.findall("FileScan parquet", plan)) == 1
     assert "ReusedExchange" in plan
+
+
+def test_repeated_passes_shuffle_the_rows_once_each(spark, data_root):
+    import os
+    import re
+
+    from sensorq.operators.normalize import normalize
+    from sensorq.sources.tables import read_table
+
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        staged = normalize(read_table(spark, os.path.join(data_root, "sf0.001"), "readings"))
+        first = imp.impute_pass(staged.where("date_time IS NOT NULL"))
+        second = imp.impute_pass(first, order=["date_time", imp.PLACE])
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (first, second)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert first.columns == second.columns == [*staged.columns, imp.PLACE]
+    assert len(re.findall("FileScan parquet", plans[0])) == 1
+    assert all("ReusedExchange" in plan for plan in plans)
