@@ -38,6 +38,8 @@ LABELS = [
     (" 09.03.2024", "07:30-07:45", None, "07:30", "AM"),
     ("09.03.2024", "9:45-10:00", None, "9:45-", "PM"),
     ("09.03.2024", "24:00-00:15", None, "24:00", "PM"),
+    ("09.03.0000", "07:30-07:45", None, "07:30", "AM"),
+    ("29.02.2023", "07:30-07:45", None, "07:30", "AM"),
 ]
 
 
