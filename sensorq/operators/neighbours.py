@@ -5,6 +5,9 @@ other stations lie from their own usual values at that moment, nearer ones
 counting more. Stations of one site lie at the same place. So deviations are
 first added up per site, and a missing value meets one row per site, never one
 per station.
+
+The merged slots are gathered once, by station and month. That serves both the
+usual values and the runs of missing ones, which are then kept as a table.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,14 +16,16 @@ from pyspark.sql import functions as F
 from sensorq import functions as SF
 from sensorq.operators.gapless import merged_slots
 from sensorq.operators.rules import measure_value
-from sensorq.operators.series import with_day, with_positions
+from sensorq.operators.series import SEG, with_positions
 from sensorq.plans.joins import join_small
 from sensorq.schema import TEXT_MEASURES
+from sensorq.sources.workspace import stored
 
 WEATHER = ["Tambient", "Humidity", "WS", *TEXT_MEASURES]
 #: Quarter hours from which an outage is long.
 LONG = 12
 EARTH_KM = 6371.0
+MONTH = "_month"
 
 
 def distance_km(lat1, lon1, lat2, lon2) -> Column:
@@ -42,25 +47,27 @@ def neighbour_fill(staged: DataFrame, cards: DataFrame, sites: DataFrame, statio
     neither donate nor have donors. Without donors, or without a usual value, the value is null.
     """
     numbers = [SF.without_nan(measure_value(m)).alias(m) for m in measures]
-    slots = merged_slots(staged, cards, sites).select("station_id", "slot_time", *numbers)
-    same_time = Window.partitionBy("station_id", F.trunc("slot_time", "month"), F.date_format("slot_time", "HH:mm"))
-    slots = slots.select("*", *[F.avg(m).over(same_time).alias(f"usual_{m}") for m in measures])
+    segment = F.struct("station_id", F.trunc("slot_time", "month").alias(MONTH)).alias(SEG)
+    slots = merged_slots(staged, cards, sites).select("station_id", "slot_time", segment, *numbers).repartition(SEG)
+    same_time = Window.partitionBy(SEG, F.date_format("slot_time", "HH:mm"))
+    slots = slots.withColumns({f"usual_{m}": F.avg(m).over(same_time) for m in measures})
+    runs = with_positions(slots, {m: F.col(m).isNull() for m in measures}, order=["slot_time"], bucket=MONTH)
+    # A known value is needed as its distance from the usual one, a missing one as its run and usual value.
+    parts = {"off": lambda m: F.col(m) - F.col(f"usual_{m}")}
+    parts |= {"run": lambda m: F.when(F.col(m).isNull(), F.col("_pos") - F.col(f"_cum_{m}"))}
+    parts |= {"usual": lambda m: F.when(F.col(m).isNull(), F.col(f"usual_{m}"))}
+    slots = stored(runs.select("station_id", "slot_time", *[part(m).alias(f"{name}_{m}") for name, part in parts.items() for m in measures]), "slots")
 
     known_place = sites.select("site_id", SF.without_nan("latitude").alias("lat"), SF.without_nan("longitude").alias("lon")).dropna()
-    places = join_small(station_sites, known_place, ["site_id"], "inner")
-    apart = F.filter(
-        _cells(measures, off=lambda m: F.col(m) - F.col(f"usual_{m}")), lambda c: c["off"].isNotNull()
-    )
-    donors = slots.join(places, "station_id").select("site_id", "lat", "lon", "slot_time", F.inline(apart))
-    donors = donors.groupBy("slot_time", "measure", "site_id", "lat", "lon").agg(F.count("off").alias("n"), F.sum("off").alias("off"))
+    places = stored(join_small(station_sites, known_place, ["site_id"], "inner"), "places")
+    totals = [total(f"off_{m}").alias(f"{name}_{m}") for name, total in {"n": F.count, "sum": F.sum}.items() for m in measures]
+    donors = slots.join(places, "station_id").groupBy("slot_time", "site_id", "lat", "lon").agg(*totals)
+    sums = F.filter(_cells(measures, n=lambda m: F.col(f"n_{m}"), off=lambda m: F.col(f"sum_{m}")), lambda c: c["n"] > 0)
+    donors = donors.select("lat", "lon", "slot_time", F.inline(sums))
     donors = donors.groupBy("slot_time", "measure").agg(F.collect_list(F.struct("lat", "lon", "n", "off")).alias("donors"))
 
-    runs = with_positions(with_day(slots, "slot_time"), {m: F.col(m).isNull() for m in measures}, order=["slot_time"])
-    missing = F.filter(
-        _cells(measures, gap=lambda m: F.col(m).isNull(), run=lambda m: F.col("_pos") - F.col(f"_cum_{m}"), usual=lambda m: F.col(f"usual_{m}")),
-        lambda c: c["gap"],
-    )
-    missing = runs.select("station_id", "slot_time", F.inline(missing)).drop("gap")
+    gaps = F.filter(_cells(measures, run=lambda m: F.col(f"run_{m}"), usual=lambda m: F.col(f"usual_{m}")), lambda c: c["run"].isNotNull())
+    missing = slots.select("station_id", "slot_time", F.inline(gaps))
     long = missing.groupBy("station_id", "measure", "run").count().where(F.col("count") >= LONG).drop("count")
     missing = missing.join(long, ["station_id", "measure", "run"], "left_semi").join(places, "station_id", "left").join(donors, ["slot_time", "measure"], "left")
 

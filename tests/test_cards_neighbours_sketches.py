@@ -159,6 +159,12 @@ def test_neighbours_of_whole_tables(spark, data_root, name):
     same(keyed(jobs.neighbour_fill(spark, root), 3), plain_neighbours(slots, site_of, places))
 
 
+def test_neighbours_merge_the_readings_once(spark, data_root):
+    """Donors and outages both come from the kept slots, so the readings are not merged for each."""
+    found = jobs.neighbour_fill(spark, f"{data_root}/sf0.001")
+    assert found.inputFiles() and not [path for path in found.inputFiles() if "readings.parquet" in path]
+
+
 def test_neighbours_beat_imputation_on_hidden_outages(spark):
     rng, hidden = random.Random(3), (D(2024, 1, 5, 6), D(2024, 1, 5, 18))
     rows, truth = [], {}
